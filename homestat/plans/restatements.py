@@ -42,7 +42,8 @@ def upsert_table(spark: SparkSession, table_path: str, incoming_clean: DataFrame
     incoming = latest_per_key(incoming_clean.select(*FEED_COLUMNS)).withColumn("year", F.year("month"))
     if not _table_exists(spark, table_path):
         incoming.write.mode("overwrite").partitionBy("year").parquet(table_path)
-        return {"inserted": spark.read.parquet(table_path).count(), "replaced": 0}
+        inserted = spark.read.parquet(table_path).count() if _table_exists(spark, table_path) else 0
+        return {"inserted": inserted, "replaced": 0}
     existing = spark.read.parquet(table_path).select(*FEED_COLUMNS, "year")
     touched = incoming.select("year").distinct()
     current = existing.join(F.broadcast(touched), "year", "left_semi")
