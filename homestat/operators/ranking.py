@@ -156,7 +156,7 @@ def with_percentile_ranks(
     return df.join(pivoted, list(keys), "left")
 
 
-def rank_sketch(df: DataFrame, ranks: Mapping[str, Column], grid: int = 1000, accuracy: int = 100000) -> dict:
+def rank_sketch(df: DataFrame, ranks: Mapping[str, Column], grid: int = 500, accuracy: int = 10000) -> dict:
     """Quantile sketches of each ranked expression, collected to the driver.
 
     Returns ``{name: (n, [q_0, ..., q_grid])}`` where ``q_j`` approximates the
@@ -198,16 +198,18 @@ def _lookup_tables(n: int, grid_values: list[float], grid: int):
 
 
 def with_approx_percentile_ranks(
-    df: DataFrame, ranks: Mapping[str, Column], grid: int = 1000, accuracy: int = 100000
+    df: DataFrame, ranks: Mapping[str, Column], grid: int = 500, accuracy: int = 10000
 ) -> DataFrame:
     """Add approximate whole-table percentile ranks, each within about 1/grid.
 
     A sketch per column (partially aggregated, no shuffle of rows) gives the
     values at ``grid + 1`` evenly spaced cumulative shares. A value equal to a
     grid value gets the midpoint of the shares that value spans; a value
-    between two grid values lies within one grid step. With ``grid = 1000``
-    and sketch rank error ``1 / accuracy`` every rank is within 0.0015 of the
-    exact tie-averaged rank. The lookup is a binary search
+    between two grid values lies within one grid step. Each estimated share
+    is off by at most half a grid step plus the sketch's rank error
+    ``1 / accuracy``, and a value between grid points holds less than one
+    grid step of rows, so with ``grid = 500`` and ``accuracy = 10000`` every
+    rank is within 0.0021 of the exact tie-averaged rank. The lookup is a binary search
     (``Bucketizer``) plus array indexing: a map-only pass, no join.
     """
     from pyspark.ml.feature import Bucketizer

@@ -113,7 +113,7 @@ def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand score from sketched ranks, each within 0.0015 of the exact rank."""
+    """Demand score from sketched ranks, each within 0.0021 of the exact rank (score within 0.0021)."""
     fact = curated_fact_from_feed(read_feed(spark, data_dir), approximate=True)
     return fact.select("region", "property_type", "month", "demand_score")
 

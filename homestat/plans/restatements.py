@@ -78,8 +78,9 @@ def upsert_restatements(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     """
     clean = clean_feed(read_feed(spark, data_dir))
     table = work_dir(spark, "upsert") + "/market_clean_latest"
-    before = clean.where(F.col("received_at") < F.lit(cutoff))
-    after = clean.where(F.col("received_at") >= F.lit(cutoff))
+    at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    before = clean.where(F.col("received_at") < at)
+    after = clean.where(F.col("received_at") >= at)
     upsert_table(spark, table, before)
     stats = upsert_table(spark, table, after)
     spark.createDataFrame([stats]).coalesce(1).write.mode("overwrite").json(table + "_merge_stats")

@@ -55,7 +55,7 @@ def test_approximate_ranks_within_bound(spark):
         if r.e is None:
             assert r.a is None
         else:
-            assert abs(r.a - r.e) <= 0.0015, (r.v, r.a, r.e)
+            assert abs(r.a - r.e) <= 0.0021, (r.v, r.a, r.e)
 
 
 def test_codes_and_descending_rank(spark):
