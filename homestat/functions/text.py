@@ -72,3 +72,37 @@ def parse_date(text: Column | str, name: str = "month", nulled: bool = False) ->
         value.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {name}: "), value)),
     ).otherwise(parsed)
+
+
+# SQL-text forms of the same rules. A projection over many columns is built
+# with one ``selectExpr`` call instead of hundreds of Column constructions.
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``; unusual characters become \\u escapes."""
+    safe = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 -#/<>.:_")
+    return "'" + "".join(ch if ch in safe else "\\u%04x" % ord(ch) for ch in text) + "'"
+
+
+MISSING_TOKENS_SQL = "(" + ", ".join(sql_string(t) for t in MISSING_TOKENS) + ")"
+WHITESPACE_SQL = sql_string(WHITESPACE_CHARS)
+
+
+def missing_to_null_sql(name: str) -> str:
+    return f"CASE WHEN `{name}` IN {MISSING_TOKENS_SQL} THEN NULL ELSE `{name}` END AS `{name}`"
+
+
+def strip_whitespace_sql(name: str) -> str:
+    return f"btrim(`{name}`, {WHITESPACE_SQL}) AS `{name}`"
+
+
+def parse_sql(name: str, sql_type: str) -> str:
+    """Parse already-nulled text into ``sql_type``; unparseable text fails the job."""
+    parsed = f"try_cast(`{name}` AS {sql_type})"
+    if sql_type == "DOUBLE":
+        parsed = f"CASE WHEN isnan({parsed}) THEN NULL ELSE {parsed} END"
+    message = f"concat('unparseable {name}: ', `{name}`)"
+    return (
+        f"CASE WHEN `{name}` IS NOT NULL AND {parsed} IS NULL THEN raise_error({message}) "
+        f"ELSE {parsed} END AS `{name}`"
+    )

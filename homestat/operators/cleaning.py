@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homestat.functions import missing_to_null, parse_date, parse_number, strip_whitespace
+from homestat.functions import parse_date, parse_number
+from homestat.functions.text import missing_to_null_sql, parse_sql, strip_whitespace_sql
 from homestat.schemas import FEED_COLUMNS, LINEAGE_COLUMNS, REQUIRED_COLUMNS, typed_feed_schema
 
 _DATA_COLUMNS = tuple(c for c in FEED_COLUMNS if c not in LINEAGE_COLUMNS)
@@ -24,21 +25,21 @@ _TYPES = {f.name: f.dataType for f in typed_feed_schema().fields}
 
 def _nulled(raw: DataFrame) -> DataFrame:
     """Raw rows with missing-value tokens replaced by null; nothing else changed."""
-    return raw.select(*LINEAGE_COLUMNS, *[missing_to_null(c).alias(c) for c in _DATA_COLUMNS])
+    return raw.selectExpr(*LINEAGE_COLUMNS, *[missing_to_null_sql(c) for c in _DATA_COLUMNS])
 
 
 def _parsed(nulled: DataFrame, parse_month: bool, trim_keys: bool) -> DataFrame:
-    cols = []
+    exprs = []
     for c in _DATA_COLUMNS:
         if c in ("region", "property_type"):
-            cols.append((strip_whitespace(c) if trim_keys else F.col(c)).alias(c))
+            exprs.append(strip_whitespace_sql(c) if trim_keys else f"`{c}`")
         elif c == "notes" or (c == "month" and not parse_month):
-            cols.append(F.col(c))
+            exprs.append(f"`{c}`")
         elif c == "month":
-            cols.append(parse_date(c, c, nulled=True).alias(c))
+            exprs.append(parse_sql(c, "DATE"))
         else:
-            cols.append(parse_number(c, _TYPES[c], c, nulled=True).alias(c))
-    return nulled.select(*LINEAGE_COLUMNS, *cols)
+            exprs.append(parse_sql(c, _TYPES[c].simpleString().upper()))
+    return nulled.selectExpr(*LINEAGE_COLUMNS, *exprs)
 
 
 def required_present(df: DataFrame | None = None) -> Column:
