@@ -249,3 +249,39 @@ FROM s LEFT JOIN market_areas ar ON s.region = ar.region
 )
 
 LOAD_DIMENSIONS_SQL = "SELECT area_id, region, province, market_tier FROM market_areas"
+
+DASHBOARD_MEASURE_ROLLUP_SQL = with_fact(
+    f"""
+, fa AS (SELECT fact.*, a.province FROM fact LEFT JOIN market_areas a USING (region)),
+m AS (
+  SELECT CASE WHEN GROUPING(province, region) = 0 THEN 'region' WHEN GROUPING(province, region) = 1 THEN 'province'
+              ELSE 'total' END AS grain,
+         province, region,
+         AVG(avg_price) AS average_price, CAST(SUM(sales_volume) AS BIGINT) AS total_sales_volume,
+         CAST(SUM(inventory) AS BIGINT) AS total_inventory,
+         CASE WHEN SUM(sales_volume) = 0 THEN NULL
+              ELSE CAST(SUM(inventory) AS DOUBLE) / CAST(SUM(sales_volume) AS DOUBLE) END AS months_of_supply,
+         AVG(rent_yield) AS rent_yield, AVG(affordability_index) AS average_affordability_index,
+         AVG(demand_score) AS average_demand_score, AVG(price_growth_mom) AS price_growth_mom
+  FROM fa GROUP BY ROLLUP (province, region)),
+fb AS (SELECT f.*, a.province FROM market_forecast f LEFT JOIN market_areas a USING (region)),
+b AS (
+  SELECT CASE WHEN GROUPING(province, region) = 0 THEN 'region' WHEN GROUPING(province, region) = 1 THEN 'province'
+              ELSE 'total' END AS grain,
+         province, region, AVG(upper_bound - lower_bound) AS forecast_uncertainty
+  FROM fb GROUP BY ROLLUP (province, region)),
+j AS (
+  SELECT COALESCE(m.grain, b.grain) AS grain, COALESCE(m.province, b.province) AS province,
+         COALESCE(m.region, b.region) AS region, average_price, total_sales_volume, total_inventory,
+         months_of_supply, rent_yield, average_affordability_index, average_demand_score, price_growth_mom,
+         forecast_uncertainty,
+         average_demand_score AS d, price_growth_mom AS g, rent_yield AS y, average_affordability_index AS a,
+         forecast_uncertainty AS u
+  FROM m FULL OUTER JOIN b ON m.grain = b.grain AND m.province IS NOT DISTINCT FROM b.province
+                          AND m.region IS NOT DISTINCT FROM b.region)
+SELECT grain, province, region, average_price, total_sales_volume, total_inventory, months_of_supply, rent_yield,
+       average_affordability_index, average_demand_score, price_growth_mom, forecast_uncertainty,
+       {_SCORE_SQL} AS investment_score
+FROM j
+"""
+)

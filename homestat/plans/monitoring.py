@@ -9,7 +9,7 @@ from homestat.operators.cleaning import clean_feed, quarantine_rows, scan_feed
 from homestat.operators.versions import latest_forecast_version as latest_bands
 from homestat.plans.curated import curated_fact, market_rows, read_feed
 from homestat.plans.dashboard import dwelling_types, market_areas, market_forecast
-from homestat.plans.reference_sql import CLEAN_FEED_SQL, with_fact
+from homestat.plans.reference_sql import CLEAN_FEED_SQL, TYPED_FEED_SQL, with_fact
 from homestat.session import work_dir
 
 
@@ -139,3 +139,65 @@ l AS (SELECT region, property_type, month, avg_price AS last_price FROM c
 SELECT k.*, f.first_price, l.last_price FROM k JOIN f USING (region, property_type, month)
 JOIN l USING (region, property_type, month)
 """
+
+
+def _profile_sql() -> str:
+    from homestat.functions.text import MISSING_TOKENS
+    from homestat.schemas import FEED_COLUMNS
+
+    tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+    parts = [
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR CAST({c} AS VARCHAR) IN ({tokens})) "
+        f"AS missing_count, count(*) AS row_count, 15 AS column_count FROM market_feed"
+        for c in FEED_COLUMNS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_PROFILE_SQL = _profile_sql()
+
+
+
+def _scan_sql() -> str:
+    from homestat.plans.reference_sql import TYPED_FEED_SQL, _missing
+
+    text = TYPED_FEED_SQL.replace(f"CAST({_missing('month')} AS DATE) AS month", f"{_missing('month')} AS month")
+    for key in ("region", "property_type"):
+        start = text.index(f"trim({_missing(key)}")
+        end = text.index(f"AS {key},", start)
+        text = text[:start] + f"{_missing(key)} " + text[end:]
+    return text
+
+
+SCAN_FEED_SQL = _scan_sql()
+
+
+QUARANTINE_SQL = """
+SELECT source_file, line_no, received_at,
+       list_filter([CASE WHEN month IS NULL THEN 'month' END, CASE WHEN region IS NULL THEN 'region' END,
+                    CASE WHEN property_type IS NULL THEN 'property_type' END,
+                    CASE WHEN avg_price IS NULL THEN 'avg_price' END], lambda x: x IS NOT NULL) AS missing_fields
+FROM ({typed}) t
+WHERE month IS NULL OR region IS NULL OR property_type IS NULL OR avg_price IS NULL
+"""
+
+QUARANTINE_INCOMPLETE_ROWS_SQL = QUARANTINE_SQL.format(typed=TYPED_FEED_SQL)
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH typed AS ({TYPED_FEED_SQL}),
+c AS (SELECT * FROM typed WHERE month IS NOT NULL AND region IS NOT NULL AND property_type IS NOT NULL
+                                AND avg_price IS NOT NULL),
+checks AS (
+  SELECT 'rows_read' AS check_name, (SELECT count(*) FROM market_feed) AS row_count
+  UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM market_feed) - (SELECT count(*) FROM (SELECT DISTINCT * FROM market_feed) d)
+  UNION ALL SELECT 'missing_required', (SELECT count(*) FROM typed) - (SELECT count(*) FROM c)
+  UNION ALL SELECT 'restated_keys', (SELECT count(*) FROM (
+      SELECT region, property_type, month FROM (
+          SELECT DISTINCT region, property_type, month, avg_price, sales_volume, inventory, avg_rent, median_income,
+                 construction_permits, employment_growth, interest_rate, notes FROM c) x
+      GROUP BY 1, 2, 3 HAVING count(*) > 1) k)
+  UNION ALL SELECT 'unknown_region', (SELECT count(*) FROM c WHERE region NOT IN (SELECT region FROM market_areas))
+  UNION ALL SELECT 'unknown_property_type',
+      (SELECT count(*) FROM c WHERE property_type NOT IN (SELECT property_type FROM dwelling_types)))
+SELECT check_name, CAST(row_count AS BIGINT) AS row_count FROM checks
+"""
