@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from homestat.operators.cleaning import clean_feed
 from homestat.operators.versions import FEED_VERSION_ORDER, latest_per_key
 from homestat.plans.curated import read_feed
+from homestat.plans.reference_sql import LATEST_ROWS_SQL
 from homestat.schemas import FACT_KEY, FEED_COLUMNS
 from homestat.session import checkpoint_dir, local_path, work_dir
 
@@ -87,3 +88,11 @@ def upsert_restatements(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return read_clean_table(spark, table)
 
 
+
+
+# The merged table equals the newest cleaned version of every key (DuckDB SQL over the raw feed).
+UPSERT_RESTATEMENTS_SQL = f"""
+SELECT source_file, line_no, received_at, month, region, property_type, avg_price, sales_volume, inventory,
+       avg_rent, median_income, construction_permits, employment_growth, interest_rate, notes
+FROM ({LATEST_ROWS_SQL}) l
+"""

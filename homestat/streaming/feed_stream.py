@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators.cleaning import clean_feed, quarantine_rows
+from homestat.plans.reference_sql import LATEST_ROWS_SQL as _LATEST
 from homestat.plans.restatements import read_clean_table, upsert_table
 from homestat.schemas import RAW_FEED_SCHEMA
 from homestat.session import local_path, table_path, work_dir
@@ -104,3 +105,17 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "arrival-stream")
     counts = stream_arrivals(spark, table_path(data_dir, "market_feed"), out)
     return arrival_counts(spark, counts)
+
+
+# DuckDB SQL of the final results, over the raw feed, for tests.
+
+STREAM_FEED_TO_CURATED_SQL = f"""
+SELECT source_file, line_no, received_at, month, region, property_type, avg_price, sales_volume, inventory,
+       avg_rent, median_income, construction_permits, employment_growth, interest_rate, notes
+FROM ({_LATEST}) l
+"""
+
+STREAM_ARRIVAL_COUNTS_SQL = """
+SELECT CAST(received_at AS DATE) AS arrival_date, count(*) AS line_count, count(DISTINCT source_file) AS file_count
+FROM market_feed GROUP BY 1
+"""
