@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homestat.schemas import FACT_KEY
+from homestat.session import materialize
 
 
 def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
@@ -51,12 +52,21 @@ def ordered_positions(
     count. The rows are range-partitioned on the order; each range partition
     is a bucket whose offset comes from a table of bucket totals (at most
     ``num_buckets`` + groups rows, broadcast); a running sum inside the
-    bucket completes the position. No step moves all rows to one task.
+    bucket completes the position. No step moves all rows to one task. The
+    distinct-value table is written once to the shared work area (an eager
+    job), so its bucket ids are fixed before they are used.
     """
     groups = list(group_cols)
     order = list(order_cols)
-    ranged = counts.repartitionByRange(_num_buckets(counts, num_buckets), *groups, *order).withColumn(
-        "_bucket", F.spark_partition_id()
+    # The bucket of a row is the range partition it lands in. The bounds come
+    # from sampling, which need not repeat exactly if the plan were evaluated
+    # twice, so the bucketed table is written once and both consumers (bucket
+    # totals and running sums) read the same bucket ids.
+    ranged = materialize(
+        counts.repartitionByRange(_num_buckets(counts, num_buckets), *groups, *order).withColumn(
+            "_bucket", F.spark_partition_id()
+        ),
+        "rank-buckets",
     )
     totals = ranged.groupBy(*groups, "_bucket").agg(F.sum(count_col).alias("_bucket_rows"))
     by_bucket = Window.partitionBy(*groups).orderBy("_bucket")
