@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from homestat.operators.cleaning import clean_feed, required_present, typed_feed
 from homestat.operators.kpis import add_demand_score, add_price_growth, add_row_kpis, with_demand_ranks
 from homestat.operators.versions import latest_per_key
-from homestat.plans.reference_sql import CURATED_FACT_SQL, PERCENTILE_RANKS_SQL, with_fact
+from homestat.plans.duckdb_sql import CURATED_FACT_SQL, PERCENTILE_RANKS_SQL, with_fact
 from homestat.schemas import FEED_COLUMNS, KPI_COLUMNS
 from homestat.session import materialize, table_path, work_dir
 from homestat.sources import read_raw_feed

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homestat.operators import measures as ms
 from homestat.operators.ranking import descending_rank
 from homestat.plans.curated import curated_fact, market_rows
-from homestat.plans.reference_sql import with_fact
+from homestat.plans.duckdb_sql import with_fact
 from homestat.session import table_path
 from homestat.sources import read_dwelling_types, read_market_areas, read_market_forecast
 

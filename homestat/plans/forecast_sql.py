@@ -7,7 +7,7 @@ and per-series windows, independently of the Spark plans, for tests.
 from __future__ import annotations
 
 from homestat.operators.features import MODEL_FEATURES, TRAINING_COLUMNS, WALKTHROUGH_COLUMNS
-from homestat.plans.reference_sql import with_fact
+from homestat.plans.duckdb_sql import with_fact
 
 _W = "PARTITION BY region, property_type ORDER BY month"
 _LAGS = (1, 3, 6, 12)

@@ -9,7 +9,7 @@ from homestat.operators.cleaning import clean_feed, quarantine_rows, scan_feed
 from homestat.operators.versions import latest_forecast_version as latest_bands
 from homestat.plans.curated import curated_fact, market_rows, read_feed
 from homestat.plans.dashboard import dwelling_types, market_areas, market_forecast
-from homestat.plans.reference_sql import CLEAN_FEED_SQL, TYPED_FEED_SQL, with_fact
+from homestat.plans.duckdb_sql import CLEAN_FEED_SQL, TYPED_FEED_SQL, with_fact
 from homestat.session import work_dir
 
 
@@ -159,7 +159,7 @@ FEED_PROFILE_SQL = _profile_sql()
 
 
 def _scan_sql() -> str:
-    from homestat.plans.reference_sql import TYPED_FEED_SQL, _missing
+    from homestat.plans.duckdb_sql import TYPED_FEED_SQL, _missing
 
     text = TYPED_FEED_SQL.replace(f"CAST({_missing('month')} AS DATE) AS month", f"{_missing('month')} AS month")
     for key in ("region", "property_type"):

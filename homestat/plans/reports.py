@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homestat.operators.kpis import growth_over_previous_row
 from homestat.plans.curated import curated_fact
-from homestat.plans.reference_sql import with_fact
+from homestat.plans.duckdb_sql import with_fact
 
 # Each series month's price beside the previous observed month's price.
 PREVIOUS_PRICE_REPORT = """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from homestat.operators.cleaning import clean_feed
 from homestat.operators.versions import FEED_VERSION_ORDER, latest_per_key
 from homestat.plans.curated import read_feed
-from homestat.plans.reference_sql import LATEST_ROWS_SQL
+from homestat.plans.duckdb_sql import LATEST_ROWS_SQL
 from homestat.schemas import FACT_KEY, FEED_COLUMNS
 from homestat.session import checkpoint_dir, local_path, work_dir
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators.cleaning import clean_feed, quarantine_rows
-from homestat.plans.reference_sql import LATEST_ROWS_SQL as _LATEST
+from homestat.plans.duckdb_sql import LATEST_ROWS_SQL as _LATEST
 from homestat.plans.restatements import read_clean_table, upsert_table
 from homestat.schemas import RAW_FEED_SCHEMA
 from homestat.session import local_path, table_path, work_dir
