@@ -141,13 +141,16 @@ def with_percentile_ranks(
     """Add one exact whole-table percentile-rank column per entry of ``ranks``.
 
     ``ranks`` maps the output column name to the expression being ranked
-    (cast to double; NaN must already be null); ``keys`` must identify rows.
-    All expressions are stacked into (key, column, value) rows and ranked in
-    one pass, then pivoted back by key and joined to ``df``.
+    (cast to double; NaN must already be null). All expressions are stacked
+    into (column, value) rows and ranked in one pass; each column's
+    value -> rank table is then joined to ``df`` on the value. Adaptive
+    execution broadcasts a table while it is small (a count or a rounded
+    rate has few distinct values), so ``df`` is not shuffled for it; a large
+    table gets a sort-merge join whose skewed partitions are split. ``keys``
+    is kept for callers that name the row key; rows are not regrouped.
     """
     names = list(ranks)
     stacked = df.select(
-        *keys,
         F.inline(
             F.array(
                 *[
@@ -155,15 +158,16 @@ def with_percentile_ranks(
                     for i, name in enumerate(names)
                 ]
             )
-        ),
-    ).where(F.col("_v").isNotNull())
-    table = percentile_rank_table(stacked.select("_m", "_v"), "_v", "_m", num_buckets)
-    pivoted = (
-        stacked.join(table, ["_m", "_v"])
-        .groupBy(*keys)
-        .agg(*[F.max(F.when(F.col("_m") == i, F.col("pct"))).alias(name) for i, name in enumerate(names)])
+        )
     )
-    return df.join(pivoted, list(keys), "left")
+    table = percentile_rank_table(stacked, "_v", "_m", num_buckets)
+    out = df
+    for i, name in enumerate(names):
+        value = f"_rank_value_{i}"
+        lookup = table.where(F.col("_m") == i).select(F.col("_v").alias(f"_rank_key_{i}"), F.col("pct").alias(name))
+        out = out.withColumn(value, ranks[name].cast("double"))
+        out = out.join(lookup, out[value] == lookup[f"_rank_key_{i}"], "left").drop(value, f"_rank_key_{i}")
+    return out
 
 
 def rank_sketch(df: DataFrame, ranks: Mapping[str, Column], grid: int = 500, accuracy: int = 10000) -> dict:
