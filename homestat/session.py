@@ -60,12 +60,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/homestat-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tools can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "checkpoint_dir", "local_path", "table_path", "work_dir"]
+__all__ = ["build_session", "checkpoint_dir", "local_path", "path_exists", "table_path", "work_dir"]
 
 
 def materialize(df, name: str):
