@@ -81,9 +81,12 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for n documents the n + 1 offsets into the words."""
-    inside = _IS_WORD[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for n documents the n + 1 offsets into the words.
+
+    ``is_word`` tells for each of the 256 bytes whether it belongs to words.
+    """
+    inside = is_word[data]
     starts = inside.copy()
     ends = inside.copy()
     starts[1:] &= ~inside[:-1]
