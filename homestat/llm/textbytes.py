@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes of text worked on at a time; a longer single document is taken whole.
 CHUNK_BYTES = 2 << 20
+#: Most documents in such a run, so that a document's place in it fits 16 bits.
+CHUNK_DOCUMENTS = 1 << 16
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -72,6 +74,7 @@ def document_chunks(data: np.ndarray, offsets: np.ndarray, size: int = CHUNK_BYT
     first, n = 0, len(offsets) - 1
     while first < n:
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        end = min(end, first + CHUNK_DOCUMENTS)
         yield first, end, data[offsets[first]: offsets[end]], offsets[first: end + 1] - offsets[first]
         first = end
 
