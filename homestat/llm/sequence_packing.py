@@ -21,7 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from homestat.llm.textbytes import column_bytes, document_chunks
 from homestat.llm.tokens import word_tokenizer
 from homestat.session import materialize, table_path
 
@@ -29,7 +31,6 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 #: Pieces are ranked in groups of about this many.
 RANK_GROUP_ROWS = 50_000
-_CHUNK_CHARS = 1 << 21
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, text_col: str = "text") -> DataFrame:
@@ -40,34 +41,28 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_T
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
+    passed = [c for c in docs.columns if c != text_col]
+
+    def cut(batches):
         tokenizer = word_tokenizer(definition.value)
-        values = [t or "" for t in texts.to_pylist()]
-        rows, n_pieces = [], []
-        first = 0
-        while first < len(values):
-            last, chars = first + 1, len(values[first])
-            while last < len(values) and chars + len(values[last]) <= _CHUNK_CHARS:
-                chars += len(values[last])
-                last += 1
-            ids, offsets = tokenizer.encode(values[first:last])
-            for i in range(last - first):
-                own = np.append(ids[offsets[i]: offsets[i + 1]], np.uint32(END_TOKEN)).astype("<u4")
-                for piece, start in enumerate(range(0, len(own), size)):
-                    part = own[start: start + size]
-                    rows.append((piece, start, len(part), part.tobytes()))
-                n_pieces.append(-(-len(own) // size))
-            first = last
-        columns = list(zip(*rows, strict=True)) if rows else [[], [], [], []]
-        pieces = pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-            ["piece", "start", "length", "ids"],
-        )
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_pieces)]), pa.int32()), pieces)
-
-    passed = [F.col(c) for c in docs.columns if c != text_col]
-    return docs.select(*passed, cut(F.col(text_col)).alias("_pieces")).select(*passed, F.inline("_pieces"))
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(len(passed)))
+            for first, end, part, cuts in document_chunks(data, offsets):
+                ids, bounds = tokenizer.encode(part, cuts)
+                owner, rows = [], []
+                for i in range(end - first):
+                    own = np.append(ids[bounds[i]: bounds[i + 1]], np.uint32(END_TOKEN)).astype("<u4")
+                    for piece, start in enumerate(range(0, len(own), size)):
+                        tokens = own[start: start + size]
+                        owner.append(first + i)
+                        rows.append((piece, start, len(tokens), tokens.tobytes()))
+                others = batch.select(range(len(passed))).take(pa.array(owner))
+                made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
+                yield pa.RecordBatch.from_arrays([*others.columns, *made], [*passed, "piece", "start", "length", "ids"])
+
+    rows = docs.select(*passed, F.col(text_col).alias("_text"))
+    made = T.StructType(rows.schema.fields[:-1]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
+    return rows.mapInArrow(cut, made)
 
 
 @dataclass(frozen=True)
