@@ -127,6 +127,21 @@ def span_list(findings: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", F.get(names, f["rule"]), f["start"], f["end"])), ",")
 
 
+def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
+    """The text with a mark in place of each finding; findings that overlap share one."""
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state, f):
+        before = F.array(F.substring(text, state["at"] + 1, f["start"] - state["at"]), F.lit(mark))
+        parts = F.when(f["start"] >= state["at"], F.concat(state["parts"], before)).otherwise(state["parts"])
+        return F.struct(F.greatest(state["at"], f["end"]).alias("at"), parts.alias("parts"))
+
+    def join(state):
+        return F.array_join(F.array_append(state["parts"], F.substring(text, state["at"] + 1, F.length(text))), "")
+
+    return F.when(F.size(findings) > 0, F.aggregate(findings, state, step, join)).otherwise(text)
+
+
 def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, and where they are."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
