@@ -5,9 +5,9 @@
 2. Classes that agree on a band of coordinates meet in a bucket. For links at
    0.85 they meet with a chance of all but one in 100,000.
 3. A bucket is never expanded into all its pairs. Its members are compared
-   with the member that has the fewest shingles of its own, and links found so
-   join them into components. What is left are pairs across components, and
-   the counts of own shingles rule out, without error, nearly all of those.
+   with the member that meets most others, and links found so join them into
+   components. Where members stay outside, all documents of the buckets around
+   that component are compared in blocks, as matrices of their shingles.
 4. Every link is confirmed on the full sets before it counts.
 
 Defined results: null, empty and blank texts have no shingles and link with
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.llm.components import connected_components
@@ -31,6 +31,9 @@ from homestat.session import materialize, table_path
 
 BANDS = 20
 BAND_SIZE = 5
+#: Documents that are compared in one task; larger groups are split, and their parts compared in pairs.
+PART_ROWS = 2_048
+_BLOCK = 2_048
 
 
 @dataclass(frozen=True)
@@ -65,30 +68,6 @@ def signature_table(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
 
 
-def own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``n_own``: how many shingles of each text are in no other of these texts."""
-
-    def expand(batches):
-        for batch in batches:
-            data, offsets = column_bytes(batch.column(1))
-            ids = batch.column(0).to_numpy()
-            for first, end, part, cuts in document_chunks(data, offsets):
-                sets, bounds = shingle_sets(part, cuts, words)
-                yield pa.RecordBatch.from_arrays([pa.array(sets.view(np.int64)), pa.array(np.repeat(ids[first:end], np.diff(bounds)))], ["shingle", "id"])
-
-    counted = texts.select("id", "text").mapInArrow(expand, "shingle long, id long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    return counted.where("n = 1").groupBy("id").agg(F.count("*").alias("n_own"))
-
-
-def can_link(a: str, b: str, percent: int) -> Column:
-    """False only if the sizes and own shingles of two sets keep them below the similarity.
-
-    At most so many shingles are common as either set has that are not its own.
-    """
-    common = F.least(F.col(f"{a}.n") - F.col(f"{a}.n_own"), F.col(f"{b}.n") - F.col(f"{b}.n_own"))
-    return 100 * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
-
-
 def confirm_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     words, percent = similarity.words, similarity.percent
@@ -115,6 +94,58 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return pairs.select("a", "b").join(left, "a").join(right, "b").where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
 
+def compare_group(ids: np.ndarray, components: np.ndarray, side: np.ndarray, texts: pa.Array, similarity: Similarity) -> np.ndarray:
+    """For each document the smallest id that links between components lead to.
+
+    ``side`` is 0 everywhere, or tells two parts apart of which only pairs across count.
+    """
+    data, offsets = column_bytes(texts)
+    parts = [shingle_sets(part, cuts, similarity.words) for _, _, part, cuts in document_chunks(data, offsets)]
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    shingles = np.unique(np.concatenate([sets for sets, _ in parts]), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    frequent = np.flatnonzero(np.bincount(shingles) > 1)
+    common = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    for first in range(0, len(frequent), _BLOCK):
+        block = frequent[first: first + _BLOCK]
+        low, high = np.searchsorted(shingles, [block[0], block[-1] + 1])
+        column = np.searchsorted(block, shingles[low:high])
+        inside = block[column] == shingles[low:high]
+        has = np.zeros((len(ids), len(block)), dtype=np.float32)
+        has[owner[low:high][inside], column[inside]] = 1
+        common += has @ has.T
+    linked = 100 * common.astype(np.float64) >= similarity.percent * (sizes[:, None] + sizes - common)
+    linked &= components[:, None] != components
+    if side.any() and not side.all():
+        linked &= side[:, None] != side
+    least = ids.copy()
+    for _ in range(len(ids)):
+        near = np.minimum(least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1))
+        if (near == least).all():
+            break
+        least = near
+    return least
+
+
+def links_across(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` that join different components within the groups (``main``, ``id``, ``component``)."""
+    parts = groups.groupBy("main").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    split = groups.join(parts, "main").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    split = split.select("main", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "id", "component")
+
+    def compare(key, table):
+        table = table.combine_chunks()
+        ids = table["id"].to_numpy()
+        side = (table["part"].to_numpy() != key[1].as_py()).astype(np.int8)
+        least = compare_group(ids, table["component"].to_numpy(), side, table["text"].combine_chunks(), similarity)
+        return pa.table({"a": ids[least != ids], "b": least[least != ids]})
+
+    return split.join(texts, "id").groupBy("main", "first", "second").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for each row."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -122,29 +153,24 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     key = ["n_shingles", "digest_a", "digest_b"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
 
-    rows = classes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    rows = classes.where("id is not null").select("id", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(rows.join(shared, "bucket"), "buckets")
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = materialize(docs.join(ids, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text")), "candidates")
-    own = own_shingles(texts, similarity.words)
-    members = materialize(members.join(own, "id", "left").select("bucket", F.struct("id", "n", F.coalesce("n_own", F.lit(0)).alias("n_own")).alias("x")), "buckets")
-
-    centre = F.min(F.struct(F.expr("x.n_own / x.n"), F.col("x"))).alias("first")
-    centres = members.groupBy("bucket").agg(centre).select("bucket", F.col("first.x").alias("c"))
-    pairs = members.join(centres, "bucket").where((F.col("x.id") != F.col("c.id")) & can_link("x", "c", similarity.percent))
-    pairs = pairs.select(F.greatest("x.id", "c.id").alias("a"), F.least("x.id", "c.id").alias("b")).distinct()
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    texts = docs.join(met.select(F.col("id").alias("doc_id")), "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text"))
+    texts = materialize(texts, "candidates")
+    centres = members.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("id"))).alias("first"))
+    members = materialize(members.join(centres, "bucket").select("bucket", "id", (-F.col("first.id")).alias("centre")), "buckets")
+    pairs = members.where("id != centre").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
     links = materialize(confirm_links(pairs, texts, similarity), "links")
     found = connected_components(links)
 
-    # Pairs across components: one of the two is outside the component of the bucket's centre.
-    placed = members.join(found.withColumnRenamed("id", "_id"), F.col("x.id") == F.col("_id"), "left").select("bucket", "x", F.coalesce("component", "x.id").alias("component"))
-    middle = centres.join(found.withColumnRenamed("id", "_id"), F.col("c.id") == F.col("_id"), "left").select("bucket", F.coalesce("component", "c.id").alias("main"))
-    placed = materialize(placed.join(middle, "bucket"), "buckets")
-    outside = placed.where("component != main and 100 * (x.n - x.n_own) >= {} * x.n".format(similarity.percent)).select("bucket", F.col("x").alias("o"), F.col("component").alias("other"))
-    across = (F.col("component") != F.col("other")) & can_link("x", "o", similarity.percent) & ((F.col("component") == F.col("main")) | (F.col("x.id") < F.col("o.id")))
-    rest = placed.join(outside, "bucket").where(across).select(F.greatest("x.id", "o.id").alias("a"), F.least("x.id", "o.id").alias("b")).distinct()
-    found = connected_components(links.union(confirm_links(rest, texts, similarity)))
+    placed = members.join(found, "id", "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("component"))
+    middle = found.select(F.col("id").alias("centre"), F.col("component").alias("main"))
+    placed = materialize(placed.join(middle, "centre", "left").withColumn("main", F.coalesce("main", "centre")), "buckets")
+    uneven = placed.where("component != main").select("bucket").distinct()
+    groups = placed.join(uneven, "bucket").select("main", "id", "component").distinct()
+    found = connected_components(links.union(links_across(groups, texts, similarity)))
 
     named = classes.join(found, "id", "left").select(*[F.col(c).alias(f"_{c}") for c in key], F.coalesce("component", "id").alias("component_id"))
     same = [F.col(c) == F.col(f"_{c}") for c in key]
