@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homestat.llm.textbytes import column_bytes, document_chunks
 from homestat.session import table_path
 
 N_BUCKETS = 1 << 15
@@ -27,7 +28,6 @@ N_BUCKETS = 1 << 15
 MAX_LANGUAGES = 256
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
-_CHUNK_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -69,16 +69,11 @@ def _ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.n
     return grams, offsets, has_letter
 
 
-def _chunks(texts: list[str]):
-    """Runs of whole texts of about a million characters."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > _CHUNK_CHARS:
-            yield first, texts[first:i]
-            first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, texts[first:]
+def _chunks(texts: pa.Array):
+    """Runs of whole texts of about a million bytes: the first's place, and the texts."""
+    data, offsets = column_bytes(texts)
+    for first, end, _, _ in document_chunks(data, offsets):
+        yield first, [text or "" for text in texts.slice(first, end - first).to_pylist()]
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -89,9 +84,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         documents: dict[str, int] = {}
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
-            texts = batch.column(0).to_pylist()
             for lang in set(langs):
-                own = [texts[i] for i in np.flatnonzero(langs == lang)]
+                own = batch.column(0).take(pa.array(np.flatnonzero(langs == lang)))
                 documents[lang] = documents.get(lang, 0) + len(own)
                 sums = totals.setdefault(lang, np.zeros(N_BUCKETS, np.int64))
                 for _, part in _chunks(own):
@@ -130,10 +124,9 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column) ->
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         m = shared.value
-        values = [t or "" for t in texts.to_pylist()]
-        best = np.full(len(values), len(m.languages))
-        score = np.zeros(len(values))
-        for first, part in _chunks(values) if m.languages else ():
+        best = np.full(len(texts), len(m.languages))
+        score = np.zeros(len(texts))
+        for first, part in _chunks(texts) if m.languages else ():
             grams, offsets, has_letter = _ngram_buckets(part)
             fit = m.log_prior + np.zeros((len(part), 1))
             for column in range(len(m.languages)):

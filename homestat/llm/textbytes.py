@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at a time; a longer single document is taken whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 #: Most documents in such a run, so that a document's place in it fits 16 bits.
 CHUNK_DOCUMENTS = 1 << 16
 
@@ -102,17 +102,24 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes.
-
-    A polynomial hash over random byte codes, read off one running sum. Two
-    different words agree with a chance of about 2**-60.
-    """
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over every prefix, from which ``stretch_hashes`` reads the hash of any stretch of bytes."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each stretch: a polynomial over random byte codes.
+
+    Two different stretches agree with a chance of about 2**-60.
+    """
+    return mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    return stretch_hashes(running_sums(data), starts, ends) if len(starts) else np.zeros(0, np.uint64)
 
 
 def sum_by_document(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

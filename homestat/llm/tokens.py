@@ -16,7 +16,7 @@ import numpy as np
 from homestat.llm.textbytes import WHITE_SPACE, word_hashes
 
 #: Distinct pieces that a worker remembers, at some 40 bytes each; a full memory starts afresh, which changes no result.
-MEMORY_PIECES = 2_000_000
+MEMORY_PIECES = 1_000_000
 
 #: Pieces that the tokenizer's pattern leaves whole: letters without a mark of their own, or ASCII marks but the apostrophe.
 _WHOLE = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
