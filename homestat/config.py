@@ -16,6 +16,9 @@ class ForecastConfig:
     size ``learning_rate / 2`` to give the stated rate. MLlib also starts
     from a first tree rather than the label mean; predictions therefore do
     not equal other boosting libraries' values.
+
+    ``training_partitions`` fixes how the training rows are dealt out; another
+    number gives another, equally good model. Raise it with the training data.
     """
 
     train_end: dt.date = dt.date(2025, 6, 1)
@@ -29,4 +32,5 @@ class ForecastConfig:
     learning_rate: float = 0.05
     max_bins: int = 128
     seed: int = 42
+    training_partitions: int = 64
     growth_limit: float = 0.05

@@ -24,6 +24,17 @@ WHITESPACE_CHARS = (
 )
 
 
+# What counts as a whole number, a number and a date (with or without a time of day).
+# Spark's casts also take "12d", "0x1p3", "2024" and "2024-01-01 junk".
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DATE_PATTERN = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?\s*$"
+
+
+def _pattern(sql_type: str) -> str:
+    return {"DATE": DATE_PATTERN, "DOUBLE": NUMBER_PATTERN, "FLOAT": NUMBER_PATTERN}.get(sql_type, INTEGER_PATTERN)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,9 +62,9 @@ def parse_number(text: Column | str, data_type: T.DataType, name: str, nulled: b
     the missing tokens were already replaced by null.
     """
     value = _col(text) if nulled else missing_to_null(text)
-    parsed = value.try_cast(data_type)
+    parsed = F.when(value.rlike(_pattern(data_type.simpleString().upper())), value.try_cast(data_type))
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        parsed = F.when(~F.isnan(parsed), parsed)
+        parsed = F.when(F.abs(parsed) < float("inf"), parsed)
     return F.when(
         value.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {name}: "), value)),
@@ -63,11 +74,10 @@ def parse_number(text: Column | str, data_type: T.DataType, name: str, nulled: b
 def parse_date(text: Column | str, name: str = "month", nulled: bool = False) -> Column:
     """Parse missing-aware ISO date text, keeping the day; fail on bad text.
 
-    Accepts ``yyyy-MM-dd`` (and the shorter ISO forms Spark's date cast
-    accepts); any time of day is discarded.
+    Accepts ``yyyy-MM-dd``; a time of day after it is discarded.
     """
     value = _col(text) if nulled else missing_to_null(text)
-    parsed = value.try_cast(T.DateType())
+    parsed = F.when(value.rlike(DATE_PATTERN), value.try_cast(T.DateType()))
     return F.when(
         value.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {name}: "), value)),
@@ -98,9 +108,11 @@ def strip_whitespace_sql(name: str) -> str:
 
 def parse_sql(name: str, sql_type: str) -> str:
     """Parse already-nulled text into ``sql_type``; unparseable text fails the job."""
-    parsed = f"try_cast(`{name}` AS {sql_type})"
+    cast = f"try_cast(`{name}` AS {sql_type})"
+    valid = f"`{name}` RLIKE r'{_pattern(sql_type)}'"
     if sql_type == "DOUBLE":
-        parsed = f"CASE WHEN isnan({parsed}) THEN NULL ELSE {parsed} END"
+        valid += f" AND abs({cast}) < double('inf')"
+    parsed = f"CASE WHEN {valid} THEN {cast} END"
     message = f"concat('unparseable {name}: ', `{name}`)"
     return (
         f"CASE WHEN `{name}` IS NOT NULL AND {parsed} IS NULL THEN raise_error({message}) "

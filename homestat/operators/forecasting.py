@@ -118,6 +118,10 @@ def fit_boosted_trees(train: DataFrame, cfg: ForecastConfig = ForecastConfig(),
     caches the training instances and, when the session has a checkpoint
     folder, checkpoints the boosting state every 10 trees, so a lost
     executor does not replay the whole ensemble.
+
+    On large inputs MLlib chooses split points from a sample that follows the
+    partitions and their order. The rows are dealt to ``cfg.training_partitions``
+    by key and sorted, so the sample depends on the data and this setting alone.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import GBTRegressor
@@ -137,7 +141,10 @@ def fit_boosted_trees(train: DataFrame, cfg: ForecastConfig = ForecastConfig(),
         checkpointInterval=10,
         cacheNodeIds=False,
     )
-    rows = train.select(*[F.col(c).cast("double").alias(c) for c in feature_cols], F.col(label).cast("double"))
+    inputs = [F.col(c).cast("double").alias(c) for c in feature_cols]
+    # AQE would merge partitions of other plans; a number given to repartition stays.
+    dealt = train.repartition(cfg.training_partitions, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    rows = dealt.select(*inputs, F.col(label).cast("double"))
     return Pipeline(stages=[_assembler(feature_cols), gbt]).fit(rows)
 
 

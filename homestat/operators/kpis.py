@@ -21,15 +21,17 @@ def series_window(keys: Sequence[str] = SERIES_KEY, order: str = "month"):
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def row_kpis() -> dict[str, Column]:
+    """Affordability index, months of supply and rent yield of a row."""
+    return {
+        "affordability_index": ratio("avg_price", "median_income"),
+        "months_of_supply": ratio("inventory", "sales_volume"),
+        "rent_yield": ratio(F.col("avg_rent") * 12, "avg_price"),
+    }
+
+
 def add_row_kpis(df: DataFrame) -> DataFrame:
-    """Affordability index, months of supply and rent yield of each row."""
-    return df.withColumns(
-        {
-            "affordability_index": ratio("avg_price", "median_income"),
-            "months_of_supply": ratio("inventory", "sales_volume"),
-            "rent_yield": ratio(F.col("avg_rent") * 12, "avg_price"),
-        }
-    )
+    return df.withColumns(row_kpis())
 
 
 def growth_over_previous_row(value: str, keys: Sequence[str] = SERIES_KEY) -> Column:

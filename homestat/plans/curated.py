@@ -7,59 +7,82 @@ month can change past scores and the table cannot be appended to.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.operators.cleaning import clean_feed, required_present, typed_feed
-from homestat.operators.kpis import add_demand_score, add_price_growth, add_row_kpis, with_demand_ranks
-from homestat.operators.versions import latest_per_key
+from homestat.operators.kpis import add_demand_score, add_price_growth, row_kpis, with_demand_ranks
+from homestat.operators.versions import FEED_VERSION_ORDER, latest_per_key
 from homestat.plans.duckdb_sql import CURATED_FACT_SQL, PERCENTILE_RANKS_SQL, with_fact
-from homestat.schemas import FEED_COLUMNS, KPI_COLUMNS
+from homestat.schemas import FACT_KEY, FEED_COLUMNS, KPI_COLUMNS
 from homestat.session import materialize, table_path, work_dir
 from homestat.sources import read_raw_feed
 
 CURATED_COLUMNS = FEED_COLUMNS + KPI_COLUMNS + ("year",)
 
 
-def latest_clean_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned feed rows, newest delivery per (region, property_type, month)."""
-    return latest_per_key(clean_feed(raw))
+# The feed columns that each derived column is computed from.
+DERIVED_FROM = {
+    "affordability_index": ("avg_price", "median_income"),
+    "months_of_supply": ("inventory", "sales_volume"),
+    "rent_yield": ("avg_rent", "avg_price"),
+    "price_growth_mom": ("avg_price",),
+    "demand_score": ("sales_volume", "employment_growth", "inventory", "avg_price"),
+    "year": (),
+}
+MARKET_ROW_COLUMNS = tuple(c for c in CURATED_COLUMNS if c != "demand_score")
 
 
-def market_rows_from_feed(raw: DataFrame) -> DataFrame:
-    """One row per key with the row KPIs and price growth, before ranking."""
-    return add_price_growth(add_row_kpis(latest_clean_rows(raw)))
+def latest_clean_rows(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Cleaned feed rows, newest delivery per (region, property_type, month).
+
+    Only the key, the version and ``columns`` are read and shuffled.
+    """
+    needed = {*FACT_KEY, *FEED_VERSION_ORDER, *columns}
+    return latest_per_key(clean_feed(raw).select(*[c for c in FEED_COLUMNS if c in needed]))
+
+
+def market_rows_from_feed(raw: DataFrame, columns: Sequence[str] = MARKET_ROW_COLUMNS) -> DataFrame:
+    """One row per key with ``columns``: feed columns, row KPIs, price growth and year."""
+    inputs = [i for c in columns for i in DERIVED_FROM.get(c, (c,))]
+    rows = latest_clean_rows(raw, inputs)
+    kpis = {name: kpi for name, kpi in row_kpis().items() if name in columns}
+    rows = rows.withColumns(kpis) if kpis else rows
+    rows = add_price_growth(rows) if "price_growth_mom" in columns else rows
+    return rows.withColumn("year", F.year("month")).select(*dict.fromkeys([*FACT_KEY, *columns]))
 
 
-def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, materialized: bool = True) -> DataFrame:
-    """Raw feed rows -> curated fact (15 cleaned columns, 5 KPIs, year).
+def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, columns: Sequence[str] = CURATED_COLUMNS) -> DataFrame:
+    """Raw feed rows -> curated fact (15 cleaned columns, 5 KPIs, year), or some of its columns.
 
-    The de-duplicated rows feed both the rank pipeline and the output, so
-    they are written once to the shared work area (``materialized``) rather
-    than recomputed from the feed per branch.
+    The de-duplicated rows feed both the ranks and the output, so they are
+    written once to the shared work area rather than recomputed from the feed
+    per branch. Ranks are taken on the key and the four inputs alone, and the
+    other columns are joined to the finished score once.
     """
-    rows = market_rows_from_feed(raw)
-    if materialized:
-        rows = materialize(rows, "market-rows")
-    fact = add_demand_score(rows, approximate)
-    return fact.withColumn("year", F.year("month")).select(*CURATED_COLUMNS)
+    inputs = ("sales_volume", "employment_growth", "months_of_supply", "price_growth_mom")
+    others = [c for c in columns if c != "demand_score"]
+    rows = materialize(market_rows_from_feed(raw, [*others, *inputs]), "market-rows")
+    scores = add_demand_score(rows.select(*FACT_KEY, *inputs), approximate)
+    if {*others} <= {*scores.columns}:
+        return scores.select(*columns)
+    return rows.select(*dict.fromkeys([*FACT_KEY, *others])).join(scores.select(*FACT_KEY, "demand_score"), list(FACT_KEY)).select(*columns)
 
 
-def market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = MARKET_ROW_COLUMNS) -> DataFrame:
     """Fact rows without the demand score, for jobs that do not need it."""
-    rows = market_rows_from_feed(read_feed(spark, data_dir))
-    return rows.withColumn("year", F.year("month"))
+    return market_rows_from_feed(read_feed(spark, data_dir), columns)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_feed(spark, table_path(data_dir, "market_feed"))
 
 
-def curated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated fact computed from the data folder's market feed."""
-    return curated_fact_from_feed(read_feed(spark, data_dir))
+def curated_fact(spark: SparkSession, data_dir: str, columns: Sequence[str] = CURATED_COLUMNS) -> DataFrame:
+    """The curated fact, or some of its columns, computed from the data folder's market feed."""
+    return curated_fact_from_feed(read_feed(spark, data_dir), columns=columns)
 
 
 def publish_fact(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
@@ -77,7 +100,7 @@ def publish_fact(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
         F.count(F.lit(1)).alias("read"),
         F.count_if(~required_present(typed)).alias("dropped"),
     ).collect()[0]
-    written = spark.read.parquet(out_path).count()
+    written = spark.read.schema(fact.schema).parquet(out_path).count()
     stats = {
         "rows_read": counts["read"],
         "rows_dropped": counts["dropped"],
@@ -99,9 +122,18 @@ def publish_curated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published_fact(spark, out)
 
 
+def publish_curated_fact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact and return the counts that the run records: rows read, dropped, superseded and written."""
+    out = work_dir(spark, "curated-fact") + "/fact_market_monthly"
+    stats = publish_fact(spark, read_feed(spark, data_dir), out)
+    names = ("rows_read", "rows_dropped", "rows_superseded", "rows_written")
+    return spark.createDataFrame([tuple(stats[n] for n in names)], ", ".join(f"{n} long" for n in names))
+
+
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table tie-averaged ranks of the four demand inputs per fact row."""
-    rows = materialize(market_rows_from_feed(read_feed(spark, data_dir)), "market-rows")
+    inputs = ("sales_volume", "employment_growth", "months_of_supply", "price_growth_mom")
+    rows = materialize(market_rows(spark, data_dir, inputs), "market-rows")
     ranked = with_demand_ranks(rows)
     return ranked.select(
         "region", "property_type", "month", "pct_sales", "pct_employment", "pct_inverse_supply", "pct_growth"
@@ -109,13 +141,12 @@ def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated_fact(spark, data_dir).select("region", "property_type", "month", "demand_score")
+    return curated_fact(spark, data_dir, (*FACT_KEY, "demand_score"))
 
 
 def approx_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand score from sketched ranks, each within 0.0021 of the exact rank (score within 0.0021)."""
-    fact = curated_fact_from_feed(read_feed(spark, data_dir), approximate=True)
-    return fact.select("region", "property_type", "month", "demand_score")
+    return curated_fact_from_feed(read_feed(spark, data_dir), approximate=True, columns=(*FACT_KEY, "demand_score"))
 
 
 PUBLISH_CURATED_FACT_SQL = CURATED_FACT_SQL

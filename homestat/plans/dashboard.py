@@ -9,7 +9,7 @@ from homestat.operators import measures as ms
 from homestat.operators.ranking import descending_rank
 from homestat.plans.curated import curated_fact, market_rows
 from homestat.plans.duckdb_sql import with_fact
-from homestat.session import table_path
+from homestat.session import materialize, table_path
 from homestat.sources import read_dwelling_types, read_market_areas, read_market_forecast
 
 REGION_YEAR = ("region", "year")
@@ -37,41 +37,45 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_areas(spark, data_dir)
 
 
-def _by_region_year(spark: SparkSession, data_dir: str, measure, ranked: bool = False) -> DataFrame:
-    fact = curated_fact(spark, data_dir) if ranked else market_rows(spark, data_dir)
+SCORE_INPUTS = ("demand_score", "price_growth_mom", "rent_yield", "affordability_index")
+
+
+def _by_region_year(spark: SparkSession, data_dir: str, measure, *columns: str) -> DataFrame:
+    """A measure per region and year, from the fact columns that it reads."""
+    fact = (curated_fact if "demand_score" in columns else market_rows)(spark, data_dir, (*REGION_YEAR, *columns))
     return fact.groupBy(*REGION_YEAR).agg(measure)
 
 
 def measure_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.average_price())
+    return _by_region_year(spark, data_dir, ms.average_price(), "avg_price")
 
 
 def measure_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.total_sales())
+    return _by_region_year(spark, data_dir, ms.total_sales(), "sales_volume")
 
 
 def measure_total_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.total_inventory())
+    return _by_region_year(spark, data_dir, ms.total_inventory(), "inventory")
 
 
 def measure_months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.months_of_supply())
+    return _by_region_year(spark, data_dir, ms.months_of_supply(), "inventory", "sales_volume")
 
 
 def measure_rent_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.rent_yield())
+    return _by_region_year(spark, data_dir, ms.rent_yield(), "rent_yield")
 
 
 def measure_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.affordability())
+    return _by_region_year(spark, data_dir, ms.affordability(), "affordability_index")
 
 
 def measure_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.demand_score(), ranked=True)
+    return _by_region_year(spark, data_dir, ms.demand_score(), "demand_score")
 
 
 def measure_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _by_region_year(spark, data_dir, ms.price_growth())
+    return _by_region_year(spark, data_dir, ms.price_growth(), "price_growth_mom")
 
 
 def measure_forecast_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def measure_forecast_uncertainty(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def measure_investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = curated_fact(spark, data_dir)
+    fact = curated_fact(spark, data_dir, (*REGION_YEAR, *SCORE_INPUTS))
     forecast = market_forecast(spark, data_dir).withColumn("year", F.year("month"))
     combined = ms.combine_at_grain(fact, forecast, REGION_YEAR, ms.score_components())
     return combined.select(*REGION_YEAR, ms.investment_score())
@@ -89,7 +93,8 @@ def measure_investment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market measures and forecast uncertainty per (region, month), each side aggregated first."""
     combined = ms.combine_at_grain(
-        curated_fact(spark, data_dir), market_forecast(spark, data_dir), ("region", "month"), ms.score_components()
+        curated_fact(spark, data_dir, ("region", "month", *SCORE_INPUTS)), market_forecast(spark, data_dir), ("region", "month"),
+        ms.score_components(),
     )
     return combined.select(
         "region", "month", "average_demand_score", "price_growth_mom", "rent_yield",
@@ -157,16 +162,19 @@ def measure_rollup(fact: DataFrame, forecast: DataFrame, areas: DataFrame) -> Da
 
 
 def dashboard_measure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measure_rollup(curated_fact(spark, data_dir), market_forecast(spark, data_dir), market_areas(spark, data_dir))
+    fact = curated_fact(spark, data_dir, ("region", "avg_price", "sales_volume", "inventory", *SCORE_INPUTS))
+    return measure_rollup(fact, market_forecast(spark, data_dir), market_areas(spark, data_dir))
 
 
 def investment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions by all-time investment score, with components, tier and rank."""
-    fact = curated_fact(spark, data_dir)
+    fact = curated_fact(spark, data_dir, ("region", *SCORE_INPUTS))
     combined = ms.combine_at_grain(fact, market_forecast(spark, data_dir), ("region",), ms.score_components())
     scored = combined.withColumn("investment_score", ms.investment_score())
     tiers = market_areas(spark, data_dir).select("region", "market_tier")
-    ranked = descending_rank(scored.join(tiers, "region", "left"), "investment_score", "score_rank")
+    # Written once: means can differ in their last bits when they are computed again, and ranks join on the score.
+    scored = materialize(scored.join(tiers, "region", "left"), "region-scores")
+    ranked = descending_rank(scored, "investment_score", "score_rank")
     return ranked.select(
         "region", "market_tier", "average_demand_score", "price_growth_mom", "rent_yield",
         "average_affordability_index", "forecast_uncertainty", "investment_score", "score_rank",

@@ -52,34 +52,34 @@ METRIC_COLUMNS = (
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = market_rows(spark, data_dir)
+    rows = market_rows(spark, data_dir, ("avg_price", "sales_volume", "inventory"))
     order = [f"{p}_lag_{k}" for k in fe.LAGS for p in ("price", "sales")] + [f"inventory_lag_{k}" for k in fe.LAGS]
     lags = fe.lag_columns(("price", "sales", "inventory"))
     return rows.select(*FACT_KEY, *[lags[name].alias(name) for name in order])
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = market_rows(spark, data_dir)
+    rows = market_rows(spark, data_dir, ("avg_price", "sales_volume"))
     return rows.select(*FACT_KEY, *[c.alias(n) for n, c in fe.rolling_columns().items()])
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.category_code_table(market_rows(spark, data_dir))
+    return fe.category_code_table(market_rows(spark, data_dir, ()))
 
 
 def walkthrough_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walkthrough feature table, written to the shared work area and read back."""
-    return materialize(fe.walkthrough_features(curated_fact(spark, data_dir)), "walkthrough-features")
+    return materialize(fe.walkthrough_features(curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE)), "walkthrough-features")
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer's feature table, written to the shared work area and read back."""
-    return materialize(fe.training_features(curated_fact(spark, data_dir)), "training-features")
+    return materialize(fe.training_features(curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE)), "training-features")
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five walkthrough feature rows in series and month order (a top-k report)."""
-    features = fe.walkthrough_features(curated_fact(spark, data_dir))
+    features = fe.walkthrough_features(curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE))
     return features.orderBy(*FACT_KEY).limit(5)
 
 
@@ -90,7 +90,7 @@ def time_split(spark: SparkSession, data_dir: str, cfg: ForecastConfig = Forecas
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.feature_matrix(fe.training_features(curated_fact(spark, data_dir)))
+    return fe.feature_matrix(fe.training_features(curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE)))
 
 
 # ---------------------------------------------------------------- forecasts
@@ -166,7 +166,7 @@ def weighted_blend(spark: SparkSession, data_dir: str, cfg: ForecastConfig = For
 
 
 def arima_baseline(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return fc.arima_forecast(market_rows(spark, data_dir), cfg)
+    return fc.arima_forecast(market_rows(spark, data_dir, ("avg_price",)), cfg)
 
 
 # ---------------------------------------------------------------- evaluation
@@ -177,20 +177,26 @@ def _formula_long(spark: SparkSession, data_dir: str, cfg: ForecastConfig) -> Da
     return ev.long_predictions(formula_forecasts(test, cfg), FORMULA_MODELS)
 
 
+def _per_model(metrics: DataFrame) -> DataFrame:
+    """One row for each formula model, null where there are no test rows."""
+    models = metrics.sparkSession.createDataFrame([(name,) for name in FORMULA_MODELS], "model_name string")
+    return models.join(metrics, "model_name", "left")
+
+
 def mae(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "mae")
+    return _per_model(ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "mae"))
 
 
 def rmse(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "rmse")
+    return _per_model(ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "rmse"))
 
 
 def mape(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "mape")
+    return _per_model(ev.error_metrics(_formula_long(spark, data_dir, cfg)).select("model_name", "mape"))
 
 
 def directional_accuracy(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return ev.directional_accuracy(_formula_long(spark, data_dir, cfg))
+    return _per_model(ev.directional_accuracy(_formula_long(spark, data_dir, cfg)))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
@@ -301,7 +307,7 @@ def past_only_features(features: DataFrame) -> DataFrame:
 def boosted_tree_forecast_past_only(spark: SparkSession, data_dir: str,
                                     cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Boosted-tree forecasts whose inputs hold only values known before the target month."""
-    fact = curated_fact(spark, data_dir)
+    fact = curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE)
     features = fe.feature_frame(fact, inventory_lags=True, codes=True)
     past = materialize(past_only_features(features), "past-only-features")
     train, test = fc.split_rows(past, cfg, PAST_ONLY_FEATURES)
@@ -316,14 +322,20 @@ DEFAULT_CUTOFFS = (dt.date(2024, 12, 1), dt.date(2025, 3, 1), dt.date(2025, 6, 1
 
 def walk_forward(past: DataFrame, cutoffs: Sequence[dt.date], horizon_months: int,
                  cfg: ForecastConfig) -> DataFrame:
-    """Per cutoff: fit on months <= cutoff, score the next ``horizon_months`` months."""
+    """Per cutoff: fit on months <= cutoff, score the next ``horizon_months`` months.
+
+    A cutoff without training or test rows has null scores.
+    """
     cards = []
+    scores = "cutoff date, model_name string, test_rows long, MAE double, RMSE double, MAPE double, directional_accuracy double"
     usable = past.where(fe.all_finite(PAST_ONLY_FEATURES))
     for cutoff in cutoffs:
         end = F.add_months(F.lit(cutoff), horizon_months)
         train = usable.where(F.col("month") <= F.lit(cutoff))
         test = usable.where((F.col("month") > F.lit(cutoff)) & (F.col("month") <= end))
         if not train.limit(1).count() or not test.limit(1).count():
+            empty = [(cutoff, name, test.count(), None, None, None, None) for name in (BASELINE, TREE)]
+            cards.append(past.sparkSession.createDataFrame(empty, scores))
             continue
         model = fc.fit_boosted_trees(train, cfg, PAST_ONLY_FEATURES)
         scored = fc.score_boosted_trees(model, test).withColumn("baseline_prediction", F.col("price_lag_1"))
@@ -331,8 +343,6 @@ def walk_forward(past: DataFrame, cutoffs: Sequence[dt.date], horizon_months: in
         card = ev.scorecard(long)
         rows = test.agg(F.count(F.lit(1)).alias("test_rows"))
         cards.append(card.crossJoin(rows).withColumn("cutoff", F.lit(cutoff)))
-    if not cards:
-        raise fc.EmptySplit("no cutoff has both training and test rows")
     out = cards[0]
     for c in cards[1:]:
         out = out.unionByName(c)
@@ -342,7 +352,7 @@ def walk_forward(past: DataFrame, cutoffs: Sequence[dt.date], horizon_months: in
 def walk_forward_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig(),
                           cutoffs: Sequence[dt.date] = DEFAULT_CUTOFFS, horizon_months: int = 3) -> DataFrame:
     """Scorecards of the leak-free tree and the baseline at several cutoffs."""
-    fact = curated_fact(spark, data_dir)
+    fact = curated_fact(spark, data_dir, fe.FACT_FEATURE_BASE)
     features = fe.feature_frame(fact, inventory_lags=True, codes=True)
     past = materialize(past_only_features(features), "past-only-features")
     return walk_forward(past, cutoffs, horizon_months, cfg)

@@ -50,15 +50,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.series_gaps(market_rows(spark, data_dir))
+    return qa.series_gaps(market_rows(spark, data_dir, ()))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.price_quantiles(market_rows(spark, data_dir))
+    return qa.price_quantiles(market_rows(spark, data_dir, ("avg_price", "year")))
 
 
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qa.active_series(market_rows(spark, data_dir))
+    return qa.active_series(market_rows(spark, data_dir, ()))
 
 
 def latest_forecast_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     bands = latest_bands(market_forecast(spark, data_dir))
-    actuals = market_rows(spark, data_dir).select("region", "property_type", "month", "avg_price")
+    actuals = market_rows(spark, data_dir, ("avg_price",))
     matched = bands.join(actuals, ["region", "property_type", "month"])
     covered = (
         F.col("lower_bound").isNotNull()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homestat.operators.kpis import growth_over_previous_row
-from homestat.plans.curated import curated_fact
+from homestat.plans.curated import curated_fact, market_rows
 from homestat.plans.duckdb_sql import with_fact
 
 # Each series month's price beside the previous observed month's price.
@@ -55,19 +55,19 @@ def run_report(fact: DataFrame, report_sql: str) -> DataFrame:
 
 
 def previous_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_report(curated_fact(spark, data_dir), PREVIOUS_PRICE_REPORT)
+    return run_report(market_rows(spark, data_dir, ("avg_price",)), PREVIOUS_PRICE_REPORT)
 
 
 def regional_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_report(curated_fact(spark, data_dir), REGIONAL_DEMAND_REPORT)
+    return run_report(market_rows(spark, data_dir, ("sales_volume", "employment_growth")), REGIONAL_DEMAND_REPORT)
 
 
 def supply_by_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_report(curated_fact(spark, data_dir), SUPPLY_BY_MARKET_REPORT)
+    return run_report(market_rows(spark, data_dir, ("inventory", "sales_volume")), SUPPLY_BY_MARKET_REPORT)
 
 
 def top_regions_by_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_report(curated_fact(spark, data_dir), TOP_REGIONS_REPORT)
+    return run_report(curated_fact(spark, data_dir, ("region", "demand_score", "rent_yield", "affordability_index")), TOP_REGIONS_REPORT)
 
 
 def sales_growth(fact: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def sales_growth(fact: DataFrame) -> DataFrame:
 
 
 def demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_growth(curated_fact(spark, data_dir))
+    return sales_growth(market_rows(spark, data_dir, ("sales_volume",)))
 
 
 PREVIOUS_PRICE_SQL = with_fact(PREVIOUS_PRICE_REPORT.replace("{fact}", "fact"))

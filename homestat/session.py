@@ -66,12 +66,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, asked of the file system that it names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile()
 
-__all__ = ["build_session", "checkpoint_dir", "local_path", "path_exists", "table_path", "work_dir"]
 
 
 def materialize(df, name: str):

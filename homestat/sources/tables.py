@@ -41,22 +41,9 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an input stored in fewer splits than the session has cores.
-
-    A large feed arrives as many files and row groups, so this is a no-op at
-    scale; a feed held in one row group would otherwise be parsed and
-    pre-aggregated by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
     """The market feed as delivered: lineage columns typed, data columns text."""
-    return spread_input(read_with_schema(spark, path, RAW_FEED_SCHEMA))
+    return read_with_schema(spark, path, RAW_FEED_SCHEMA)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:

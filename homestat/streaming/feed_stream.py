@@ -10,8 +10,6 @@ therefore changes nothing, and the final tables equal a batch run.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from homestat.operators.cleaning import clean_feed, quarantine_rows
 from homestat.plans.duckdb_sql import LATEST_ROWS_SQL as _LATEST
 from homestat.plans.restatements import read_clean_table, upsert_table
 from homestat.schemas import RAW_FEED_SCHEMA
-from homestat.session import local_path, table_path, work_dir
+from homestat.session import is_file, table_path, work_dir
 
 
 def feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +29,7 @@ def feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None
     reader = spark.readStream.schema(RAW_FEED_SCHEMA).option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(local_path(feed_path)):
+    if is_file(spark, feed_path):
         folder, name = feed_path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(feed_path)

@@ -18,7 +18,7 @@ def _feed(spark):
 
 
 def test_warm_up_rows_and_lags(spark):
-    fact = curated_fact_from_feed(_feed(spark), materialized=False)
+    fact = curated_fact_from_feed(_feed(spark))
     rows = training_features(fact).orderBy("month").collect()
     assert [r.month for r in rows] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
     first, second = rows
@@ -33,5 +33,5 @@ def test_warm_up_rows_and_lags(spark):
 
 
 def test_walkthrough_row_count_law(spark):
-    fact = curated_fact_from_feed(_feed(spark), materialized=False)
+    fact = curated_fact_from_feed(_feed(spark))
     assert walkthrough_features(fact).count() == max(14 - 12, 0) + max(12 - 12, 0)

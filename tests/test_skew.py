@@ -34,7 +34,7 @@ def test_hot_key_and_hot_value(spark):
         rows.append({"region": "R0", "month": "2020-01-01", "avg_price": str(500 + i), "sales_volume": "5",
                      "source_file": f"restated-{i:03d}.csv",
                      "received_at": dt.datetime(2024, 7, 1) + dt.timedelta(days=i)})
-    fact = curated_fact_from_feed(feed_rows(spark, rows), materialized=False).toPandas()
+    fact = curated_fact_from_feed(feed_rows(spark, rows)).toPandas()
     assert len(fact) == 60
     hot = fact[(fact.region == "R0") & (fact.month == dt.date(2020, 1, 1))].iloc[0]
     assert hot.avg_price == 539.0 and hot.source_file == "restated-039.csv"
