@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -73,7 +73,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 
-def materialize(df, name: str):
+_written: list[str] = []
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder in the shared work area and read it back.
 
     Used where a plan would otherwise recompute an expensive subtree (scan,
@@ -84,4 +87,12 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    _written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_written_tables(spark: SparkSession) -> None:
+    """Remove the tables that this process has materialized, once no result reads them any more."""
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
