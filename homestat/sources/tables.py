@@ -47,24 +47,22 @@ def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered feed CSV file (or folder of files) as raw text rows.
+    """Delivered feed CSV files below a folder as raw text rows, with months in ISO form.
 
-    Spark applies a supplied CSV schema by position, so the header is read as
-    text and columns are then selected by name. Quoted fields may contain
-    doubled quotes and line breaks.
+    The first header names the columns, and a file whose header differs fails
+    the job rather than shifting its cells. Quoted fields may contain doubled
+    quotes and line breaks. Files write months as YYYY-MM-DD or as MM/DD/YYYY;
+    the two cannot be mistaken for each other, so no file needs a setting.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    missing = [f.name for f in RAW_FEED_SCHEMA.fields if f.name not in df.columns]
+    quoted = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    names = spark.read.options(**quoted, recursiveFileLookup=True).csv(path).columns
+    missing = [f.name for f in RAW_FEED_SCHEMA.fields if f.name not in names]
     if missing:
         raise SchemaMismatch(f"{path}: missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_FEED_SCHEMA.fields])
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    df = spark.read.options(**quoted, enforceSchema=False, recursiveFileLookup=True).schema(schema).csv(path)
+    iso = F.regexp_replace("month", r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2")
+    return df.withColumn("month", iso).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_FEED_SCHEMA.fields])
 
 
 def read_market_areas(spark: SparkSession, path: str) -> DataFrame:
