@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.textbytes import column_bytes, document_chunks
+from homestat.llm.textbytes import column_bytes, document_chunks, release_memory
 from homestat.session import table_path
 
 N_BUCKETS = 1 << 15
@@ -91,6 +91,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                 for _, part in _chunks(own):
                     for grams in _ngram_buckets(part)[0]:
                         sums += np.bincount(grams, minlength=N_BUCKETS)
+        release_memory()
         for lang, sums in totals.items():
             seen = np.flatnonzero(sums)
             buckets = np.append(seen, -1)
@@ -136,6 +137,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column) ->
             posterior = 1 / np.exp(fit - fit.max(axis=1, keepdims=True)).sum(axis=1)
             best[first: first + len(part)] = np.where(has_letter, top, len(m.languages))
             score[first: first + len(part)] = np.where(has_letter, posterior, 0.0)
+        release_memory()
         names = pa.array([*m.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang_pred", "score"])
 

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from homestat.llm.components import connected_components
 from homestat.llm.shingles import HASH_BITS, circulant_signatures, shingle_sets
-from homestat.llm.textbytes import column_bytes, document_chunks, mix64, sum_by_document
+from homestat.llm.textbytes import column_bytes, document_chunks, mix64, release_memory, sum_by_document
 from homestat.session import materialize, table_path
 
 BANDS = 20
 BAND_SIZE = 5
 #: Documents that are compared in one task; larger groups are split, and their parts compared in pairs.
-PART_ROWS = 2_048
-_BLOCK = 2_048
+PART_ROWS = 1_024
+_BLOCK = 1_024
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,7 @@ def signature_table(docs: DataFrame, words: int) -> DataFrame:
                     [batch.column(0).slice(first, end - first), pa.array(sizes), *map(pa.array, digests), bands],
                     ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
                 )
+        release_memory()
 
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
 
@@ -88,6 +89,7 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
             common = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(sizes) // 2)
             union = sizes[::2] + sizes[1::2] - common
             linked[first // 2: first // 2 + len(common)] = (union > 0) & (100 * common >= percent * union)
+        release_memory()
         return pa.array(linked)
 
     left, right = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))

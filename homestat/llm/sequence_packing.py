@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homestat.llm.textbytes import column_bytes, document_chunks
+from homestat.llm.textbytes import column_bytes, document_chunks, release_memory
 from homestat.llm.tokens import word_tokenizer
 from homestat.session import materialize, table_path
 
@@ -59,6 +59,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_T
                 others = batch.select(range(len(passed))).take(pa.array(owner))
                 made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
                 yield pa.RecordBatch.from_arrays([*others.columns, *made], [*passed, "piece", "start", "length", "ids"])
+        release_memory()
 
     rows = docs.select(*passed, F.col(text_col).alias("_text"))
     made = T.StructType(rows.schema.fields[:-1]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")

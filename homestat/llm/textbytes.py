@@ -7,6 +7,7 @@ many documents at once, so no Python loop runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,6 +58,18 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their stage and share an executor's memory, but
+    the allocators of Arrow and of the GNU C library keep what they had.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and its n + 1 document offsets; null counts as empty."""
     if texts.null_count:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homestat.llm.textbytes import column_bytes, document_chunks, lower_ascii, mix64, word_bounds, word_hashes
+from homestat.llm.textbytes import column_bytes, document_chunks, lower_ascii, mix64, release_memory, word_bounds, word_hashes
 from homestat.session import table_path
 
 FEATURE_BITS = 20
@@ -128,6 +128,7 @@ def toxicity_score(spark: SparkSession, weights: tuple[np.ndarray, np.ndarray],
             weighted = np.flatnonzero(table[found])
             features = np.unique(documents[weighted] << FEATURE_BITS | found[weighted].astype(np.int64))
             sums[first: first + count] += np.bincount(features >> FEATURE_BITS, table[features & ((1 << FEATURE_BITS) - 1)], count)
+        release_memory()
         return pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
     return score(text)
