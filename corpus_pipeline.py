@@ -26,15 +26,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles.
 
-    Rows that repeat an id are one document. Only the ids to drop and the
-    repeated ids are joined to the texts, and both are few.
+    Rows that repeat an id are one document. The ids to drop and the repeated
+    ids are written first, so Spark knows their sizes and moves the texts only
+    if these tables are too large to send to every task.
     """
     groups = materialize(minhash_dedup.near_duplicates(docs), "groups")
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    dropped = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped")
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    repeated = materialize(repeated, "repeated")
+    once = docs.join(repeated, "doc_id", "left_anti").join(dropped, "doc_id", "left_anti")
+    more = docs.join(repeated, "doc_id", "left_semi").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return once.unionByName(more).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
