@@ -1,16 +1,16 @@
 """Log-probabilities of texts under a word model learned from the corpus, as a weighted backoff automaton.
 
-The automaton's states are words that are frequent enough to be a context. A
-state has an arc for each word that often follows it, with the discounted
-probability of the pair, and a failure arc with the weight left over, which
-leads to the root. There every word has its smoothed share of all tokens. A
-text is scored in one pass from left to right: each token leaves the state that
-the token before it has led to, and the logarithms add up.
-
-The counts cover all training texts, by partial sums. States, arcs and common
-words must make up a fixed share of all tokens, so their numbers are bounded
-and they are broadcast. All other words, which are most words but few tokens,
-are joined to their counts; none of them is frequent, so no key is hot.
+Every word is a state of the automaton. A state has an arc for each word that
+follows it at least twice in the training texts, with the discounted probability
+of the pair, and a failure arc with the weight left over, which leads to the
+root. There every word has its smoothed share of all tokens. Each token of a
+text leaves the state that the token before it has led to, and the logarithms
+add up.
+
+The counts cover all training texts, by partial sums, and are written as tables.
+Common words and arcs make up a fixed share of all tokens, so their numbers are
+bounded and they are broadcast. A text's other words and pairs are joined to the
+tables; none of them is frequent, so no key is hot.
 
 Defined results: null and empty texts are one token, the end; with no training
 texts every token has the same probability; repeated rows are scored each.
@@ -32,10 +32,18 @@ from homestat.session import materialize, table_path
 SMOOTHING = 0.1
 #: Taken from the count of every pair that has an arc.
 DISCOUNT = 0.75
-#: Least share of all tokens: a common word (at most a million), a context (50,000), and an arc (a million).
-COMMON_SHARE, CONTEXT_SHARE, ARC_SHARE = 1e-6, 2e-5, 1e-6
+#: Least count of a pair that has an arc.
+LEAST_PAIR = 2
+#: Least share of all tokens of a word and of an arc that are broadcast: at most a million each.
+COMMON_SHARE, ARC_SHARE = 1e-6, 1e-6
+#: Bits for the place of one of a million common words.
+PLACE_BITS = 20
 
-END = np.uint64(0x656E64)
+#: Set in every token, so that as signed numbers tokens are negative and places are not.
+TOKEN = np.uint64(1 << 63)
+END = np.uint64(0x656E64) | TOKEN
+#: Stands for no pair: the least number, which no place and hardly any hash gives.
+NO_PAIR = np.iinfo(np.int64).min
 
 
 def _tokens(texts: pa.Array):
@@ -45,7 +53,7 @@ def _tokens(texts: pa.Array):
         part = lower_ascii(part)
         starts, ends, firsts = word_bounds(part, cuts)
         tokens = np.full(len(starts) + end - first, END)
-        tokens[np.arange(len(starts)) + np.repeat(np.arange(end - first), np.diff(firsts))] = word_hashes(part, starts, ends)
+        tokens[np.arange(len(starts)) + np.repeat(np.arange(end - first), np.diff(firsts))] = word_hashes(part, starts, ends) | TOKEN
         yield first, end - first, tokens, firsts + np.arange(end - first + 1)
 
 
@@ -57,82 +65,144 @@ def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places, keys[places] == values
 
 
-def _steps(contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: the state it is reached from, -1 for the root, and the name of the arc, where both words are contexts.
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token: the name of its pair with the token before it, and both words.
 
-    A text starts in the state after an end.
+    A common word is given by its place, another by its token. Two places make
+    up a name that is not negative; all other names are hashes and negative. A
+    text starts in the state after an end.
     """
-    place, known = _find(contexts, np.concatenate([[END], tokens]))
-    place = np.where(known, place, -1)
-    both = np.flatnonzero(known[1:] & known[:-1])
-    return place[:-1], both, place[both] << 32 | place[both + 1]
+    tokens = np.concatenate([[END], tokens])
+    place, common = _find(words, tokens)
+    word = np.where(common, place, tokens.view(np.int64))
+    first, second = word[:-1], word[1:]
+    hashed = (mix64(mix64(first.view(np.uint64)) + second.view(np.uint64)) | TOKEN).view(np.int64)
+    return np.where(common[:-1] & common[1:], first << PLACE_BITS | second, hashed), first, second
 
 
-def _summed(batches, keys_of):
-    """Sums of equal keys, one batch of texts at a time."""
+def _summed(batches):
+    """Sums of equal tokens, one batch of texts at a time."""
     for batch in batches:
-        parts = [np.unique(keys_of(tokens).view(np.uint64), return_counts=True) for _, _, tokens, _ in _tokens(batch.column(0))]
+        parts = [np.unique(tokens, return_counts=True) for _, _, tokens, _ in _tokens(batch.column(0))]
         keys = np.concatenate([k for k, _ in parts]) if parts else np.zeros(0, np.uint64)
         unique, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, np.concatenate([n for _, n in parts]) if parts else None, len(unique)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(sums)], ["key", "n"])
 
 
+def _summed_pairs(batches, words: np.ndarray):
+    """Sums of equal pairs, one run of texts at a time; only pairs with a hashed name carry their words."""
+    for batch in batches:
+        for _, _, tokens, _ in _tokens(batch.column(0)):
+            names, first, second = _pairs(words, tokens)
+            unique, place, sums = np.unique(names, return_index=True, return_counts=True)
+            both = [np.where(unique < 0, word[place], 0) for word in (first, second)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (unique, *both, sums))], ["key", "first", "second", "n"])
+
+
+def _distinct(owner: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many distinct values each of ``count`` owners has, these values, and how often each occurs."""
+    order = np.lexsort((values, owner))
+    owner, values = owner[order], values[order]
+    new = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])) if len(values) else np.zeros(0, np.int64)
+    return np.bincount(owner[new], minlength=count), values[new].view(np.int64), np.diff(np.append(new, len(values))).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """Common words with their log-probability at the root, contexts with their failure weight, and arcs."""
+    """Common words with their log-probability at the root and their failure weight, and common arcs."""
 
     words: np.ndarray
     log_root: np.ndarray
-    contexts: np.ndarray
     log_failure: np.ndarray
     arcs: np.ndarray
     log_arc: np.ndarray
 
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: whether it is common, its log-probability at the root, and in its state.
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: whether it is common, its log-probability at the root and in its state, and its pair, or none for a common arc.
 
-        For other words the root adds nothing yet; the state gives its failure weight.
+        What other words and arcs add is still missing.
         """
-        place, common = _find(self.words, tokens)
-        root = np.where(common, self.log_root[place], 0.0) if len(self.words) else np.zeros(len(tokens))
+        place, common = _find(self.words, np.concatenate([[END], tokens]))
+        known, state = common[:-1], place[:-1]
+        place, common = place[1:], common[1:]
+        root = np.zeros(len(tokens))
+        root[common] = self.log_root[place[common]]
         score = root.copy()
-        state, both, names = _steps(self.contexts, tokens)
-        known = state >= 0
         score[known] += self.log_failure[state[known]]
+        names, _, _ = _pairs(self.words, tokens)
         arc, follows = _find(self.arcs, names)
-        score[both[follows]] = self.log_arc[arc[follows]]
-        return common, root, score
+        score[follows] = self.log_arc[arc[follows]]
+        return common, root, score, np.where(follows, NO_PAIR, names)
+
 
+def train_automaton(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, int, BackoffAutomaton]:
+    """Words and arcs that are not common, the number of tokens and of distinct ones, and the automaton.
 
-def train_automaton(texts: DataFrame) -> tuple[DataFrame, int, int, BackoffAutomaton]:
-    """Word counts as a written table, the number of tokens and of distinct ones, and the automaton."""
-    counts = texts.mapInArrow(lambda batches: _summed(batches, lambda tokens: tokens), "key long, n long")
+    The words come with their count ``n`` and the part of it that is ``left``
+    to the failure arc, the arcs with what they add to a score by failure.
+    """
+    counts = texts.mapInArrow(_summed, "key long, n long")
     counts = materialize(counts.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    log_total = np.log10(n_tokens + SMOOTHING * (n_words + 1))
+    total = n_tokens + SMOOTHING * (n_words + 1)
 
     def gathered(table: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.where(F.col("n") >= share * n_tokens).toArrow()  # at most 1 / share rows
-        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        rows = table.where(F.col("n") >= share * n_tokens).select("key", "n").toArrow()  # at most 1 / share rows
+        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
         order = np.argsort(keys)
         return keys[order], n[order]
 
     words, n = gathered(counts, COMMON_SHARE)
-    often = n >= CONTEXT_SHARE * n_tokens
-    contexts, n_context = words[often], n[often]
-    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+    words = words.view(np.uint64)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(words)
+    pairs = texts.mapInArrow(lambda batches: _summed_pairs(batches, shared.value), "key long, first long, second long, n long")
+    pairs = pairs.groupBy("key", "first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+    pairs = materialize(pairs, "pair-counts")
 
-    pairs = texts.mapInArrow(lambda batches: _summed(batches, lambda tokens: _steps(shared.value, tokens)[2]), "key long, n long")
-    arcs, n_arc = gathered(pairs.groupBy("key").agg(F.sum("n").alias("n")), ARC_SHARE)
-    log_root = np.log10(n + SMOOTHING) - log_total
     # What the discounts and the pairs without an arc leave goes to the failure arc.
-    arcs = arcs.view(np.int64)
-    state, word = arcs >> 32, arcs & 0xFFFFFFFF
-    taken = (n_arc - DISCOUNT) / n_context[state]
-    failure = np.maximum(1 - np.bincount(state, taken, len(contexts)), 1e-9)
-    log_arc = np.log10(taken + failure[state] * 10 ** log_root[often][word])
-    return counts, n_tokens, n_words, BackoffAutomaton(words, log_root, contexts, np.log10(failure), arcs, log_arc)
+    first = F.when(F.col("key") < 0, F.col("first")).otherwise(F.shiftright("key", PLACE_BITS))
+    taken = pairs.groupBy(first.alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    taken = materialize(taken, "arc-weights")
+    rows = taken.where("word >= 0").toArrow()  # common words only
+    left = n.astype(np.float64)
+    left[rows["word"].to_numpy()] -= rows["taken"].to_numpy()
+    rare = counts.where(F.col("n") < COMMON_SHARE * n_tokens).join(taken.where("word < 0"), F.col("key") == F.col("word"), "left")
+    rare = materialize(rare.select("key", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("left")), "rare-words")
+
+    arcs, n_arc = gathered(pairs.where("key >= 0"), ARC_SHARE)
+    log_root, log_failure = np.log10((n + SMOOTHING) / total), np.log10(left / n)
+    state, word = arcs >> PLACE_BITS, arcs & (1 << PLACE_BITS) - 1
+    log_arc = np.log10((n_arc - DISCOUNT + left[state] * (n[word] + SMOOTHING) / total) / n[state])
+    automaton = BackoffAutomaton(words, log_root, log_failure, arcs, log_arc)
+    return rare, _other_arcs(pairs, rare, context.broadcast((n, left)), n_tokens, total), n_tokens, n_words, automaton
+
+
+def _other_arcs(pairs: DataFrame, rare: DataFrame, common, n_tokens: int, total: float) -> DataFrame:
+    """Each arc that is not broadcast, with what it adds to the score that its failure arc and the root give."""
+
+    @F.arrow_udf("double")
+    def added(first: pa.Array, second: pa.Array, times: pa.Array, left: pa.Array, n: pa.Array) -> pa.Array:
+        def filled(word: pa.Array, found: pa.Array, values: np.ndarray) -> np.ndarray:
+            word, found = word.to_numpy(), found.fill_null(0).to_numpy(zero_copy_only=False).astype(np.float64)
+            found[word >= 0] = values[word[word >= 0]]
+            return found
+
+        n_common, left_common = common.value
+        below = filled(first, left, left_common) * (filled(second, n, n_common) + SMOOTHING) / total
+        return pa.array(np.log10(1 + (times.to_numpy() - DISCOUNT) / below))
+
+    near = pairs.where((F.col("key") >= 0) & (F.col("n") < ARC_SHARE * n_tokens))
+    none = F.lit(None).cast("double")
+    place = F.col("key").bitwiseAND((1 << PLACE_BITS) - 1)
+    near = near.select("key", added(F.shiftright("key", PLACE_BITS), place, "n", none, none).alias("added"))
+    # Places have no row to meet; the other word, turned positive, spreads them over all tasks.
+    met_first = F.when(F.col("first") < 0, F.col("first")).otherwise(F.bitwise_not("second"))
+    met_second = F.when(F.col("second") < 0, F.col("second")).otherwise(F.bitwise_not("first"))
+    far = pairs.where("key < 0").select("key", "first", "second", F.col("n").alias("times"), met_first.alias("_a"), met_second.alias("_b"))
+    far = far.join(rare.select(F.col("key").alias("_a"), "left"), "_a", "left").join(rare.select(F.col("key").alias("_b"), "n"), "_b", "left")
+    return near.unionByName(far.select("key", added("first", "second", "times", "left", "n").alias("added")))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
@@ -141,41 +211,45 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     ``training`` has the texts to learn from as its only column. Both scores are
     base-10 logarithms; the base score takes every token at the root.
     """
-    counts, n_tokens, n_words, automaton = train_automaton(training)
+    rare, arcs, n_tokens, n_words, automaton = train_automaton(training)
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    lists = "words: array<bigint>, word_times: array<int>, pairs: array<bigint>, pair_times: array<int>"
 
-    @F.arrow_udf("struct<n_tokens: bigint, n_common: bigint, root: double, state: double, words: array<bigint>, times: array<bigint>>")
+    @F.arrow_udf(f"struct<n_tokens: bigint, n_common: bigint, root: double, state: double, {lists}>")
     def traverse(texts: pa.Array) -> pa.Array:
-        columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.float64, np.float64, np.int64, np.int64, np.int64)]
+        columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.float64, np.float64, *(np.int64, np.int64, np.int32) * 2)]
         for _, count, tokens, offsets in _tokens(texts):
-            common, root, score = shared.value.score(tokens)
-            rare = np.flatnonzero(~common)
-            owner = np.repeat(np.arange(count), np.diff(offsets))[rare]
-            order = np.lexsort((tokens[rare], owner))
-            owner, words = owner[order], tokens[rare][order]
-            new = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])) if len(words) else np.zeros(0, np.int64)
+            common, root, score, pairs = shared.value.score(tokens)
+            owner, other = np.repeat(np.arange(count), np.diff(offsets)), pairs != NO_PAIR
             sums = [np.diff(offsets), np.add.reduceat(common, offsets[:-1], dtype=np.int64), np.add.reduceat(root, offsets[:-1]), np.add.reduceat(score, offsets[:-1])]
-            parts = [*sums, np.bincount(owner[new], minlength=count), words[new].view(np.int64), np.diff(np.append(new, len(words)))]
+            parts = [*sums, *_distinct(owner[~common], tokens[~common], count), *_distinct(owner[other], pairs[other], count)]
             for column, part in zip(columns, parts, strict=True):
                 column.append(part)
-        *sums, n_rare, words, times = map(np.concatenate, columns)
-        bounds = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (words, times)]
-        return pa.StructArray.from_arrays([*map(pa.array, sums), *lists], ["n_tokens", "n_common", "root", "state", "words", "times"])
+        *sums, n_words, words, word_times, n_pairs, pairs, pair_times = map(np.concatenate, columns)
+        found = [*map(pa.array, sums)]
+        for sizes, *values in ((n_words, words, word_times), (n_pairs, pairs, pair_times)):
+            bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            found += [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in values]
+        return pa.StructArray.from_arrays(found, ["n_tokens", "n_common", "root", "state", "words", "word_times", "pairs", "pair_times"])
 
     passed = [c for c in docs.columns if c != text_col]
     scored = docs.select(*passed, F.monotonically_increasing_id().alias("_row"), traverse(F.col(text_col)).alias("_found"))
     scored = materialize(scored.select(*passed, "_row", "_found.*"), "scores")
     log_total = float(np.log10(n_tokens + SMOOTHING * (n_words + 1)))
-    rare = scored.select("_row", F.inline(F.arrays_zip("words", "times"))).join(counts.withColumnRenamed("key", "words"), "words", "left")
-    rare = rare.groupBy("_row").agg(
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - log_total)).alias("_log"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),
+    # A word that occurs in a text is as often the state of the next token.
+    words = scored.select("_row", F.inline(F.arrays_zip(F.col("words").alias("key"), F.col("word_times").alias("times")))).join(rare, "key", "left")
+    words = words.select(
+        "_row", (F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - log_total)).alias("_log"),
+        (F.col("times") * F.coalesce(F.log10(F.col("left") / F.col("n")), F.lit(0.0))).alias("_more"),
+        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("_known"),
     )
-    log, known = F.coalesce("_log", F.lit(0.0)), F.coalesce("_known", F.lit(0))
-    return scored.join(rare, "_row", "left").select(
+    pairs = scored.select("_row", F.inline(F.arrays_zip(F.col("pairs").alias("key"), F.col("pair_times").alias("times")))).join(arcs, "key")
+    pairs = pairs.select("_row", F.lit(0.0).alias("_log"), (F.col("times") * F.col("added")).alias("_more"), F.lit(0).alias("_known"))
+    joined = words.unionByName(pairs).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_log", "_more", "_known")])
+    log, more, known = F.coalesce("_log", F.lit(0.0)), F.coalesce("_more", F.lit(0.0)), F.coalesce("_known", F.lit(0))
+    return scored.join(joined, "_row", "left").select(
         *passed, "n_tokens", (F.col("n_common") + known).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("root") + log).alias("base_score"), (F.col("state") + log).alias("score"),
+        (F.col("root") + log).alias("base_score"), (F.col("state") + log + more).alias("score"),
     )
 
 

@@ -1,6 +1,7 @@
 """Language identification, toxicity and language-model scores."""
 
 import collections
+import itertools
 import math
 
 import pytest
@@ -68,14 +69,48 @@ def test_language_model_counts_and_sums(spark):
     assert sum(r["score"] for r in model_text) > sum(r["base_score"] for r in model_text)
 
 
+def backoff_scores(rows, training):
+    """Score of each row by the definition, one token at a time."""
+    tokens = {r[0]: [None, *WORDS.findall(lower(r[1])), None] for r in rows}
+    counts = collections.Counter(t for r in training for t in tokens[r[0]][1:])
+    pairs = collections.Counter(p for r in training for p in itertools.pairwise(tokens[r[0]]))
+    arcs = {p: n - 0.75 for p, n in pairs.items() if n >= 2}
+    taken = collections.Counter()
+    for (first, _), n in arcs.items():
+        taken[first] += n
+    total = sum(counts.values()) + 0.1 * (len(counts) + 1)
+
+    def probability(first, second):
+        root = (counts[second] + 0.1) / total
+        return (arcs.get((first, second), 0) + (counts[first] - taken[first]) * root) / counts[first] if counts[first] else root
+
+    return {i: sum(math.log10(probability(*p)) for p in itertools.pairwise(own)) for i, own in tokens.items()}
+
+
+@pytest.mark.parametrize("share", [1e-6, 4e-3, 2])
+def test_scores_are_the_same_whichever_words_and_arcs_are_broadcast(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", share)
+    monkeypatch.setattr(lm_scoring, "ARC_SHARE", share)
+    rows = odd_documents() + [row(200 + i, prose(9, 50 + i, vocabulary=60)) for i in range(30)]
+    training = [r for r in rows if r[0] % 5]
+    scored = lm_scoring.score_texts(documents(spark, rows).select("doc_id", "text"), documents(spark, training).select("text")).collect()
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(backoff_scores(rows, training))
+
+
+def test_a_pair_seen_twice_has_an_arc_in_a_large_corpus(spark):
+    rows = [row(i, prose(i, 20_000)) for i in range(10)] + [row(20 + i, "quick zebra") for i in range(2)]
+    scored = lm_scoring.score_texts(documents(spark, rows).select("doc_id", "text"), documents(spark, rows).select("text")).collect()
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(backoff_scores(rows, rows))
+
+
 def test_arcs_and_failures_of_a_state_share_all_probability(spark):
     texts = documents(spark, [row(i, prose(3, 40, vocabulary=6)) for i in range(50)]).select("text")
-    counts, n_tokens, n_words, automaton = lm_scoring.train_automaton(texts)
+    *_, automaton = lm_scoring.train_automaton(texts)
     root = 10**automaton.log_root
     arcs = {int(name): 10**p for name, p in zip(automaton.arcs, automaton.log_arc)}
-    for state in range(len(automaton.contexts)):
+    for state in range(len(automaton.words)):
         failure = 10 ** automaton.log_failure[state]
-        total = sum(arcs.get(state << 32 | word, failure * root[word]) for word in range(len(automaton.contexts)))
+        total = sum(arcs.get(state << lm_scoring.PLACE_BITS | word, failure * root[word]) for word in range(len(automaton.words)))
         assert total + failure * (1 - root.sum()) == pytest.approx(1)
 
 
