@@ -44,8 +44,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}", needs="AKIA"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: What may stand before a line of a key: line ends, also escaped ones, and marks of quotes, comments, lists and code.
+_MARGIN = r"""(?:\\[nrt]|[\s>#*|"',;+-])*+"""
+#: From the first line of a key through its last; without a last line, through all lines that can belong to the key.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?>[\s\S]*?-{5,})END [A-Z ]{0,40}PRIVATE KEY-----|"
+    rf"(?:{_MARGIN}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_MARGIN}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:{_MARGIN}[A-Za-z0-9+/=]{{1,15}}+(?=[\r\n\\\"']|\z))?)"
+)
 EXTRA_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", needs="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, needs="PRIVATE KEY-----"),
     Rule("url_login", r"://[^\s:/@]{1,200}:[^\s:/@]{1,200}@", needs="://"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", needs="eyJ"),
     Rule("git_host_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", needs="gh"),
