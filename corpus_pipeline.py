@@ -16,8 +16,13 @@ from homestat.session import materialize, table_path, work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found, and drop documents in which none can be."""
+    """Set ``lang`` to the language found, and drop documents without any letter.
+
+    Without labelled texts no language can be learned, and ``lang`` stays as it is.
+    """
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.predict_language(spark, model, F.col("text")))
     kept = found.where(F.col("_found.lang_pred") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)

@@ -114,6 +114,15 @@ def test_pipeline_stages_on_odd_documents(spark):
     assert not kept & {0, 1, 2, 7, 8, 9, 100} and {3, 4, 5, 6, 10, 500} <= kept
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(*r[:2], None, *r[3:]) for r in odd_documents()]
+    docs = documents(spark, rows).drop("name", "_row")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, None) for i in expected} != set()
+
+
 def test_pipeline_on_an_empty_table(spark):
     docs = documents(spark, []).drop("name", "_row")
     for _, stage in corpus_pipeline.STAGES:
