@@ -2,8 +2,8 @@
 
 1. Two permutations give every coordinate of a document's signature. Documents
    with equal shingle sets become one class, which its smallest id stands for.
-2. Classes that agree on a band of coordinates meet in a bucket. For links at
-   0.85 they meet with a chance of all but one in 100,000.
+2. Classes that agree on a band of coordinates meet in a bucket. There are as
+   many bands as let all but one in 100,000 pairs at the least similarity meet.
 3. A bucket is never expanded into all its pairs. Its members are compared
    with the member that meets most others, and links found so join them into
    components. Where members stay outside, all documents of the buckets around
@@ -17,6 +17,7 @@ with the same id are one document; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,9 @@ from homestat.llm.shingles import HASH_BITS, circulant_signatures, shingle_sets
 from homestat.llm.textbytes import column_bytes, document_chunks, mix64, release_memory, sum_by_document
 from homestat.session import materialize, table_path
 
-BANDS = 20
 BAND_SIZE = 5
+#: Greatest share of pairs at the least similarity that may have no band in common.
+MISSED = 1e-5
 #: Documents that are compared in one task; larger groups are split, and their parts compared in pairs.
 PART_ROWS = 1_024
 _BLOCK = 1_024
@@ -43,9 +45,16 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    @property
+    def bands(self) -> int:
+        """The fewest bands that miss no more than the permitted share of pairs."""
+        alike = (self.percent / 100) ** BAND_SIZE
+        return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
 
-def signature_table(docs: DataFrame, words: int) -> DataFrame:
+
+def signature_table(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``doc_id`` and ``text``: ``n_shingles``, a 128-bit digest of the set, and the band keys."""
+    words, n_bands = similarity.words, similarity.bands
 
     def sign(batches):
         for batch in batches:
@@ -54,11 +63,11 @@ def signature_table(docs: DataFrame, words: int) -> DataFrame:
                 sets, bounds = shingle_sets(part, cuts, words)
                 sizes = np.diff(bounds)
                 digests = [sum_by_document(mix64(sets ^ np.uint64(seed)), bounds).view(np.int64) for seed in (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179)]
-                rows = np.ascontiguousarray(circulant_signatures(sets, bounds, BANDS * BAND_SIZE)).reshape(-1, BANDS, BAND_SIZE)
-                keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+                rows = np.ascontiguousarray(circulant_signatures(sets, bounds, n_bands * BAND_SIZE)).reshape(-1, n_bands, BAND_SIZE)
+                keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), rows.shape[:2])
                 for i in range(BAND_SIZE):
                     keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
-                per_document = np.where(sizes > 0, BANDS, 0)
+                per_document = np.where(sizes > 0, n_bands, 0)
                 bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_document)]), pa.int32()), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(sizes), *map(pa.array, digests), bands],
@@ -151,7 +160,7 @@ def links_across(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for each row."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    signed = materialize(signature_table(docs, similarity.words), "signatures")
+    signed = materialize(signature_table(docs, similarity), "signatures")
     key = ["n_shingles", "digest_a", "digest_b"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
 

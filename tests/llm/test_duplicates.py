@@ -45,6 +45,11 @@ def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
     check_near_duplicates(spark, rows, minhash_dedup.Similarity(3, 85))
 
 
+def test_near_duplicates_at_a_low_similarity(spark):
+    rows = [row(2 * i + j, prose(100 + i, 200) + prose(1000 + 2 * i + j, 70)) for i in range(40) for j in range(2)]
+    check_near_duplicates(spark, rows, minhash_dedup.Similarity(percent=50))
+
+
 def test_parts_of_a_group_meet_each_other(spark, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "PART_ROWS", 10)
     base = prose(12, 200)
