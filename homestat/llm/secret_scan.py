@@ -54,7 +54,7 @@ PRIVATE_KEY = (
 )
 EXTRA_RULES = (
     Rule("private_key", PRIVATE_KEY, needs="PRIVATE KEY-----"),
-    Rule("url_login", r"://[^\s:/@]{1,200}:[^\s:/@]{1,200}@", needs="://"),
+    Rule("url_login", r"://[^\s:/@]+:[^\s:/@]+@", needs="://"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", needs="eyJ"),
     Rule("git_host_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", needs="gh"),
     Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}", needs="xox"),
