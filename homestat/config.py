@@ -17,8 +17,10 @@ class ForecastConfig:
     from a first tree rather than the label mean; predictions therefore do
     not equal other boosting libraries' values.
 
-    ``training_partitions`` fixes how the training rows are dealt out; another
-    number gives another, equally good model. Raise it with the training data.
+    ``training_rows_per_partition`` fixes how the training rows are dealt out;
+    another number gives another, equally good model. Growing one tree takes
+    several short jobs, so small partitions cost more than they gain.
+    ``parallel_fits`` is the number of models that a backtest fits at once.
     """
 
     train_end: dt.date = dt.date(2025, 6, 1)
@@ -32,5 +34,6 @@ class ForecastConfig:
     learning_rate: float = 0.05
     max_bins: int = 128
     seed: int = 42
-    training_partitions: int = 64
+    training_rows_per_partition: int = 50_000
+    parallel_fits: int = 3
     growth_limit: float = 0.05

@@ -45,6 +45,10 @@ MODEL_FEATURES = (
     "price_rolling_3m", "sales_rolling_3m", "month_num", "year",
 )
 
+# What feature rows hold without the demand score and the category codes.
+FORMULA_BASE = tuple(c for c in FACT_FEATURE_BASE if c != "demand_score")
+FORMULA_FEATURES = tuple(c for c in MODEL_FEATURES if c not in ("demand_score", "region_code", "property_type_code"))
+
 _LAGGED = {"price": "avg_price", "sales": "sales_volume", "inventory": "inventory"}
 
 
@@ -121,6 +125,18 @@ def training_features(fact: DataFrame) -> DataFrame:
     return frame.dropna(how="any", subset=list(TRAINING_COLUMNS))
 
 
+def formula_features(rows: DataFrame) -> DataFrame:
+    """The rows of ``training_features`` without demand score and category codes.
+
+    A row with all other columns present has both, since the four demand
+    inputs are among them; so the whole table need not be ranked to tell
+    which rows are complete.
+    """
+    frame = rows.withColumns({**lag_columns(("price", "sales", "inventory")), **rolling_columns(), **calendar_columns()})
+    columns = [c for c in TRAINING_COLUMNS if c in frame.columns]
+    return frame.select(*columns).dropna(how="any", subset=columns)
+
+
 def all_finite(columns: Sequence[str]) -> Column:
     """True when every column is finite (not null, not infinite)."""
     cond = F.lit(True)

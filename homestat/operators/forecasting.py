@@ -120,8 +120,9 @@ def fit_boosted_trees(train: DataFrame, cfg: ForecastConfig = ForecastConfig(),
     executor does not replay the whole ensemble.
 
     On large inputs MLlib chooses split points from a sample that follows the
-    partitions and their order. The rows are dealt to ``cfg.training_partitions``
-    by key and sorted, so the sample depends on the data and this setting alone.
+    partitions and their order. The rows are dealt by key to partitions of
+    ``cfg.training_rows_per_partition`` rows on average and sorted, so the
+    sample depends on the data and this setting alone.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import GBTRegressor
@@ -143,7 +144,8 @@ def fit_boosted_trees(train: DataFrame, cfg: ForecastConfig = ForecastConfig(),
     )
     inputs = [F.col(c).cast("double").alias(c) for c in feature_cols]
     # AQE would merge partitions of other plans; a number given to repartition stays.
-    dealt = train.repartition(cfg.training_partitions, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
+    partitions = 1 + train.count() // cfg.training_rows_per_partition
+    dealt = train.repartition(partitions, *FACT_KEY).sortWithinPartitions(*FACT_KEY)
     rows = dealt.select(*inputs, F.col(label).cast("double"))
     return Pipeline(stages=[_assembler(feature_cols), gbt]).fit(rows)
 

@@ -147,7 +147,7 @@ def with_percentile_ranks(
     execution broadcasts a table while it is small (a count or a rounded
     rate has few distinct values), so ``df`` is not shuffled for it; a large
     table gets a sort-merge join whose skewed partitions are split. ``keys``
-    is kept for callers that name the row key; rows are not regrouped.
+    spread the rows that have no value to look up.
     """
     names = list(ranks)
     stacked = df.select(
@@ -164,9 +164,15 @@ def with_percentile_ranks(
     out = df
     for i, name in enumerate(names):
         value = f"_rank_value_{i}"
-        lookup = table.where(F.col("_m") == i).select(F.col("_v").alias(f"_rank_key_{i}"), F.col("pct").alias(name))
+        part = f"_rank_part_{i}"
+        lookup = table.where(F.col("_m") == i).select(
+            F.col("_v").alias(f"_rank_key_{i}"), F.col("_m").alias(f"_rank_column_{i}"), F.col("pct").alias(name)
+        )
         out = out.withColumn(value, ranks[name].cast("double"))
-        out = out.join(lookup, out[value] == lookup[f"_rank_key_{i}"], "left").drop(value, f"_rank_key_{i}")
+        # Rows without a value match nothing; their key's hash spreads them over the join's partitions.
+        out = out.withColumn(part, F.when(F.col(value).isNull(), F.hash(*keys)).otherwise(F.lit(i)))
+        match = (out[value] == lookup[f"_rank_key_{i}"]) & (out[part] == lookup[f"_rank_column_{i}"])
+        out = out.join(lookup, match, "left").drop(value, part, f"_rank_key_{i}", f"_rank_column_{i}")
     return out
 
 

@@ -16,7 +16,7 @@ from homestat.operators.cleaning import clean_feed, required_present, typed_feed
 from homestat.operators.kpis import add_demand_score, add_price_growth, row_kpis, with_demand_ranks
 from homestat.operators.versions import FEED_VERSION_ORDER, latest_per_key
 from homestat.plans.duckdb_sql import CURATED_FACT_SQL, PERCENTILE_RANKS_SQL, with_fact
-from homestat.schemas import FACT_KEY, FEED_COLUMNS, KPI_COLUMNS
+from homestat.schemas import CURATED_SCHEMA, FACT_KEY, FEED_COLUMNS, KPI_COLUMNS
 from homestat.session import materialize, table_path, work_dir
 from homestat.sources import read_raw_feed
 
@@ -100,7 +100,7 @@ def publish_fact(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
         F.count(F.lit(1)).alias("read"),
         F.count_if(~required_present(typed)).alias("dropped"),
     ).collect()[0]
-    written = spark.read.schema(fact.schema).parquet(out_path).count()
+    written = read_published_fact(spark, out_path).count()
     stats = {
         "rows_read": counts["read"],
         "rows_dropped": counts["dropped"],
@@ -112,7 +112,8 @@ def publish_fact(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
 
 
 def read_published_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURATED_COLUMNS)
+    """The published table, read with its declared schema: an empty table has no file to infer one from."""
+    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
 def publish_curated_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 Every function taking ``(spark, data_dir)`` reads the market tables from
 ``data_dir`` and returns a DataFrame. Jobs that fit the boosted trees write
 the trainer's feature table to the shared work area first, so fitting and
-scoring read it instead of recomputing the fact.
+scoring read it instead of recomputing the fact. A fitted model is saved, and
+later jobs with the same training rows and settings load it. Jobs that use
+formula forecasts alone compute neither demand ranks nor category codes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +24,10 @@ from homestat.operators import features as fe
 from homestat.operators import forecasting as fc
 from homestat.operators.kpis import series_window
 from homestat.plans.curated import curated_fact, market_rows, publish_fact, read_feed, read_published_fact
-from homestat.schemas import FACT_KEY, SERIES_KEY
+from homestat.plans.model_store import forecast_model
+from homestat.schemas import FACT_KEY, METRICS_SCHEMA, PREDICTIONS_SCHEMA, SERIES_KEY
 from homestat.session import materialize, work_dir
+from homestat.sources.csv_sets import read_csv_table, write_csv_set
 
 BASELINE = "baseline_previous_month"
 TREE = "xgboost_style_gradient_boosting"
@@ -36,16 +42,8 @@ ALL_MODELS = {
     ENSEMBLE: "ensemble_prediction",
 }
 
-PREDICTION_COLUMNS = (
-    "region", "property_type", "month", "avg_price", "baseline_prediction", "xgb_prediction",
-    "deepar_prediction", "deepar_lower_bound", "deepar_upper_bound", "ensemble_prediction",
-    "ensemble_lower_bound", "ensemble_upper_bound", "model_version", "prediction_created_at",
-)
-
-METRIC_COLUMNS = (
-    "model_name", "MAE", "RMSE", "MAPE", "directional_accuracy",
-    "prediction_interval_coverage", "average_interval_width",
-)
+PREDICTIONS_TABLE = "fact_market_forecast_predictions"
+METRICS_TABLE = "model_evaluation_metrics"
 
 
 # ---------------------------------------------------------------- features
@@ -84,7 +82,7 @@ def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    labelled = fc.labelled_split(training_feature_table(spark, data_dir), cfg)
+    labelled = materialize(fc.labelled_split(_formula_features(spark, data_dir), cfg), "time-split")
     fc.require_both_sides(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"))
     return labelled
 
@@ -100,34 +98,46 @@ def _split(spark: SparkSession, data_dir: str, cfg: ForecastConfig) -> tuple[Dat
     return fc.split_rows(training_feature_table(spark, data_dir), cfg)
 
 
+def _formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fe.formula_features(market_rows(spark, data_dir, fe.FORMULA_BASE))
+
+
+def _formula_test_rows(spark: SparkSession, data_dir: str, cfg: ForecastConfig) -> DataFrame:
+    """The trainer's test rows, with what the formula forecasts need."""
+    _, test = fc.split_rows(_formula_features(spark, data_dir), cfg, fe.FORMULA_FEATURES)
+    return test
+
+
 def formula_forecasts(test: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Test rows with the baseline and the trend forecast with its band."""
     with_baseline = test.withColumn("baseline_prediction", fc.baseline_prediction())
     return fc.add_trend_band(with_baseline, cfg)
 
 
-def tree_forecasts(train: DataFrame, test: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+def tree_forecasts(train: DataFrame, test: DataFrame, cfg: ForecastConfig = ForecastConfig(),
+                   model_folder: str | None = None) -> DataFrame:
     """Formula forecasts plus the boosted trees and the ensemble with its band."""
-    model = fc.fit_boosted_trees(train, cfg)
-    scored = fc.score_boosted_trees(model, formula_forecasts(test, cfg))
+    scored = fc.score_boosted_trees(forecast_model(train, cfg, folder=model_folder), formula_forecasts(test, cfg))
     return scored.withColumn("ensemble_prediction", fc.ensemble_prediction(cfg)).withColumns(
         fc.ensemble_bounds(cfg)
     )
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    _, test = _split(spark, data_dir, cfg)
+    test = _formula_test_rows(spark, data_dir, cfg)
     return test.select(*FACT_KEY, "avg_price", fc.baseline_prediction().alias("baseline_prediction"))
 
 
 def trend_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    _, test = _split(spark, data_dir, cfg)
+    test = _formula_test_rows(spark, data_dir, cfg)
     return test.select(*FACT_KEY, "avg_price", fc.trend_prediction(cfg).alias("deepar_prediction"))
 
 
 def trend_interval(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    _, test = _split(spark, data_dir, cfg)
-    return fc.add_trend_band(test, cfg).select(
+    inputs = _formula_test_rows(spark, data_dir, cfg).select(
+        *FACT_KEY, "price_rolling_3m", "price_growth_mom", "affordability_index"
+    )
+    return fc.add_trend_band(materialize(inputs, "trend-inputs"), cfg).select(
         *FACT_KEY, "deepar_prediction", "uncertainty_factor", "deepar_lower_bound", "deepar_upper_bound"
     )
 
@@ -141,8 +151,7 @@ def _tree_frame(spark: SparkSession, data_dir: str, cfg: ForecastConfig) -> Data
 def boosted_tree_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     train, test = _split(spark, data_dir, cfg)
     fc.require_both_sides(train, test)
-    model = fc.fit_boosted_trees(train, cfg)
-    return fc.score_boosted_trees(model, test).select(*FACT_KEY, "avg_price", "xgb_prediction")
+    return fc.score_boosted_trees(forecast_model(train, cfg), test).select(*FACT_KEY, "avg_price", "xgb_prediction")
 
 
 def ensemble_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
@@ -173,8 +182,9 @@ def arima_baseline(spark: SparkSession, data_dir: str, cfg: ForecastConfig = For
 
 
 def _formula_long(spark: SparkSession, data_dir: str, cfg: ForecastConfig) -> DataFrame:
-    _, test = _split(spark, data_dir, cfg)
-    return ev.long_predictions(formula_forecasts(test, cfg), FORMULA_MODELS)
+    predictions = {"baseline_prediction": fc.baseline_prediction(), "deepar_prediction": fc.trend_prediction(cfg)}
+    test = _formula_test_rows(spark, data_dir, cfg).withColumns(predictions)
+    return ev.long_predictions(test, FORMULA_MODELS)
 
 
 def _per_model(metrics: DataFrame) -> DataFrame:
@@ -196,24 +206,23 @@ def mape(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfi
 
 
 def directional_accuracy(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return _per_model(ev.directional_accuracy(_formula_long(spark, data_dir, cfg)))
+    return _per_model(ev.directional_accuracy(materialize(_formula_long(spark, data_dir, cfg), "forecasts")))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Unrounded MAE, RMSE and MAPE of the trend forecast, one row."""
-    _, test = _split(spark, data_dir, cfg)
-    long = ev.long_predictions(formula_forecasts(test, cfg), {TREND: "deepar_prediction"})
-    errors = long.withColumns(ev._error_terms()).agg(*ev.error_aggregates())
+    long = _formula_long(spark, data_dir, cfg)
+    errors = long.where(F.col("model_name") == TREND).withColumns(ev._error_terms()).agg(*ev.error_aggregates())
     return errors.select(F.col("mae").alias("MAE"), F.col("rmse").alias("RMSE"), F.col("mape").alias("MAPE"))
 
 
 def series_scorecard(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    return ev.series_scorecard(_formula_long(spark, data_dir, cfg))
+    return ev.series_scorecard(materialize(_formula_long(spark, data_dir, cfg), "forecasts"))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    frame = _tree_frame(spark, data_dir, cfg)
-    return ev.scorecard(ev.long_predictions(frame, ALL_MODELS))
+    long = ev.long_predictions(_tree_frame(spark, data_dir, cfg), ALL_MODELS)
+    return ev.scorecard(materialize(long, "forecasts"))
 
 
 def interval_metrics(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
@@ -227,40 +236,43 @@ def metrics_table(predictions: DataFrame) -> DataFrame:
     order = {name: i for i, name in enumerate([BASELINE, TREE, TREND, ENSEMBLE, "ensemble_prediction_interval"])}
     rank = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
     stacked = card.unionByName(band, allowMissingColumns=True)
-    return stacked.orderBy(rank[F.col("model_name")]).select(*METRIC_COLUMNS)
+    return stacked.orderBy(rank[F.col("model_name")]).select(*METRICS_SCHEMA.fieldNames())
 
 
-def train_and_evaluate(
-    spark: SparkSession,
-    fact: DataFrame,
-    predictions_path: str,
-    metrics_path: str,
-    cfg: ForecastConfig = ForecastConfig(),
-    run_time: dt.datetime | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The trainer: features, split, four forecasts with bands, evaluation, two tables.
+def forecasts_and_metrics(fact: DataFrame, cfg: ForecastConfig = ForecastConfig(), run_time: dt.datetime | None = None,
+                          model_folder: str | None = None) -> dict[str, DataFrame]:
+    """Both result tables of the trainer: every test row's four forecasts with bands, and their five-row evaluation.
 
     Rows with an infinite feature are left out of fitting and scoring. Fails
     when either side of the split is empty. ``run_time`` (UTC) is stamped on
-    every prediction; it defaults to the current time, taken once. Both
-    tables are overwritten.
+    every prediction; it defaults to the current time, taken once.
     """
     stamp = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     features = materialize(fe.training_features(fact), "training-features")
     train, test = fc.split_rows(features, cfg)
     fc.require_both_sides(train, test)
-    frame = tree_forecasts(train, test, cfg)
-    predictions = frame.select(
-        *FACT_KEY, "avg_price", "baseline_prediction", "xgb_prediction", "deepar_prediction",
-        "deepar_lower_bound", "deepar_upper_bound", "ensemble_prediction", "ensemble_lower_bound",
-        "ensemble_upper_bound",
-        F.lit(cfg.model_version).alias("model_version"),
-        F.lit(stamp.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z").cast("timestamp").alias("prediction_created_at"),
-    )
-    predictions.write.mode("overwrite").parquet(predictions_path)
-    written = spark.read.parquet(predictions_path)
-    metrics_table(written).coalesce(1).write.mode("overwrite").parquet(metrics_path)
-    return written.select(*PREDICTION_COLUMNS), spark.read.parquet(metrics_path)
+    frame = tree_forecasts(train, test, cfg, model_folder).withColumns({
+        "model_version": F.lit(cfg.model_version),
+        "prediction_created_at": F.lit(stamp.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z").cast("timestamp"),
+    })
+    predictions = materialize(frame.select(*PREDICTIONS_SCHEMA.fieldNames()), "predictions")
+    return {PREDICTIONS_TABLE: predictions, METRICS_TABLE: metrics_table(predictions)}
+
+
+def train_and_evaluate(spark: SparkSession, fact: DataFrame, folder: str, cfg: ForecastConfig = ForecastConfig(),
+                       run_time: dt.datetime | None = None, model_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The trainer: features, split, forecasts, evaluation, and both result tables as one set of CSV files.
+
+    The tables in ``folder`` change together: a run that stops half-way leaves the former pair in force.
+    """
+    write_csv_set(spark, folder, forecasts_and_metrics(fact, cfg, run_time, model_folder))
+    return read_results(spark, folder)
+
+
+def read_results(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions and metrics of the newest finished run in ``folder``."""
+    return (read_csv_table(spark, folder, PREDICTIONS_TABLE, PREDICTIONS_SCHEMA),
+            read_csv_table(spark, folder, METRICS_TABLE, METRICS_SCHEMA))
 
 
 def train_evaluate_forecasts(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig(),
@@ -269,9 +281,7 @@ def train_evaluate_forecasts(spark: SparkSession, data_dir: str, cfg: ForecastCo
     base = work_dir(spark, "forecast-run")
     publish_fact(spark, read_feed(spark, data_dir), f"{base}/fact_market_monthly")
     fact = read_published_fact(spark, f"{base}/fact_market_monthly")
-    predictions, _ = train_and_evaluate(
-        spark, fact, f"{base}/fact_market_forecast_predictions", f"{base}/model_evaluation_metrics", cfg, run_time
-    )
+    predictions, _ = train_and_evaluate(spark, fact, f"{base}/results", cfg, run_time)
     return predictions
 
 
@@ -312,41 +322,44 @@ def boosted_tree_forecast_past_only(spark: SparkSession, data_dir: str,
     past = materialize(past_only_features(features), "past-only-features")
     train, test = fc.split_rows(past, cfg, PAST_ONLY_FEATURES)
     fc.require_both_sides(train, test)
-    model = fc.fit_boosted_trees(train, cfg, PAST_ONLY_FEATURES)
-    scored = fc.score_boosted_trees(model, test)
+    scored = fc.score_boosted_trees(forecast_model(train, cfg, PAST_ONLY_FEATURES), test)
     return scored.select(*FACT_KEY, "avg_price", "xgb_prediction")
 
 
 DEFAULT_CUTOFFS = (dt.date(2024, 12, 1), dt.date(2025, 3, 1), dt.date(2025, 6, 1))
 
 
-def walk_forward(past: DataFrame, cutoffs: Sequence[dt.date], horizon_months: int,
-                 cfg: ForecastConfig) -> DataFrame:
-    """Per cutoff: fit on months <= cutoff, score the next ``horizon_months`` months.
+SCORES = "cutoff date, model_name string, test_rows long, MAE double, RMSE double, MAPE double, directional_accuracy double"
+
+
+def fold_scorecard(past: DataFrame, cutoff: dt.date, horizon_months: int, cfg: ForecastConfig) -> DataFrame:
+    """Fit on months up to ``cutoff``, score the next ``horizon_months`` months.
 
     A cutoff without training or test rows has null scores.
     """
-    cards = []
-    scores = "cutoff date, model_name string, test_rows long, MAE double, RMSE double, MAPE double, directional_accuracy double"
     usable = past.where(fe.all_finite(PAST_ONLY_FEATURES))
-    for cutoff in cutoffs:
-        end = F.add_months(F.lit(cutoff), horizon_months)
-        train = usable.where(F.col("month") <= F.lit(cutoff))
-        test = usable.where((F.col("month") > F.lit(cutoff)) & (F.col("month") <= end))
-        if not train.limit(1).count() or not test.limit(1).count():
-            empty = [(cutoff, name, test.count(), None, None, None, None) for name in (BASELINE, TREE)]
-            cards.append(past.sparkSession.createDataFrame(empty, scores))
-            continue
-        model = fc.fit_boosted_trees(train, cfg, PAST_ONLY_FEATURES)
-        scored = fc.score_boosted_trees(model, test).withColumn("baseline_prediction", F.col("price_lag_1"))
-        long = ev.long_predictions(scored, {BASELINE: "baseline_prediction", TREE: "xgb_prediction"})
-        card = ev.scorecard(long)
-        rows = test.agg(F.count(F.lit(1)).alias("test_rows"))
-        cards.append(card.crossJoin(rows).withColumn("cutoff", F.lit(cutoff)))
-    out = cards[0]
-    for c in cards[1:]:
-        out = out.unionByName(c)
-    return out.select("cutoff", "model_name", "test_rows", "MAE", "RMSE", "MAPE", "directional_accuracy")
+    train = usable.where(F.col("month") <= F.lit(cutoff))
+    test = usable.where((F.col("month") > F.lit(cutoff)) & (F.col("month") <= F.add_months(F.lit(cutoff), horizon_months)))
+    rows = test.count()
+    if not rows or not train.limit(1).count():
+        return past.sparkSession.createDataFrame([(cutoff, name, rows, None, None, None, None) for name in (BASELINE, TREE)], SCORES)
+    scored = fc.score_boosted_trees(forecast_model(train, cfg, PAST_ONLY_FEATURES), test)
+    long = ev.long_predictions(scored.withColumn("baseline_prediction", fc.baseline_prediction()),
+                               {BASELINE: "baseline_prediction", TREE: "xgb_prediction"})
+    card = ev.scorecard(materialize(long, "fold-forecasts"))
+    return card.select(F.lit(cutoff).alias("cutoff"), "model_name", F.lit(rows).cast("long").alias("test_rows"),
+                       "MAE", "RMSE", "MAPE", "directional_accuracy")
+
+
+def walk_forward(past: DataFrame, cutoffs: Sequence[dt.date], horizon_months: int, cfg: ForecastConfig) -> DataFrame:
+    """One scorecard for each cutoff.
+
+    Fitting trees means many short Spark jobs, so the folds are fitted at the
+    same time from separate threads and share the executors.
+    """
+    with ThreadPoolExecutor(cfg.parallel_fits) as threads:
+        cards = [*threads.map(lambda cutoff: fold_scorecard(past, cutoff, horizon_months, cfg), cutoffs)]
+    return reduce(DataFrame.unionByName, cards)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig = ForecastConfig(),

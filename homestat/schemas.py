@@ -87,3 +87,37 @@ MARKET_FORECAST_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampNTZType()),
     ]
 )
+
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("property_type", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("avg_price", T.DoubleType()),
+        T.StructField("baseline_prediction", T.DoubleType()),
+        T.StructField("xgb_prediction", T.DoubleType()),
+        T.StructField("deepar_prediction", T.DoubleType()),
+        T.StructField("deepar_lower_bound", T.DoubleType()),
+        T.StructField("deepar_upper_bound", T.DoubleType()),
+        T.StructField("ensemble_prediction", T.DoubleType()),
+        T.StructField("ensemble_lower_bound", T.DoubleType()),
+        T.StructField("ensemble_upper_bound", T.DoubleType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("prediction_created_at", T.TimestampType()),
+    ]
+)
+
+METRICS_SCHEMA = T.StructType(
+    [T.StructField("model_name", T.StringType())]
+    + [
+        T.StructField(name, T.DoubleType())
+        for name in ("MAE", "RMSE", "MAPE", "directional_accuracy", "prediction_interval_coverage", "average_interval_width")
+    ]
+)
+
+# The curated fact as published: cleaned feed columns, KPIs and the year.
+CURATED_SCHEMA = T.StructType(
+    typed_feed_schema().fields
+    + [T.StructField(name, T.DoubleType()) for name in KPI_COLUMNS]
+    + [T.StructField("year", T.IntegerType())]
+)

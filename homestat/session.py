@@ -72,6 +72,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Put the marker into ``folder`` that says that everything in it has been written."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+
+
+def subfolders(spark: SparkSession, folder: str, finished: bool = True) -> list[str]:
+    """Names of the folders in ``folder``: those with the marker of finished ones, or all."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return sorted(n for n in names if not finished or path_exists(spark, f"{folder}/{n}/_SUCCESS"))
+
 
 _written: list[str] = []
 

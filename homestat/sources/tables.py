@@ -52,8 +52,11 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     The first header names the columns, and a file whose header differs fails
     the job rather than shifting its cells. Quoted fields may contain doubled
     quotes and line breaks. Files write months as YYYY-MM-DD or as MM/DD/YYYY;
-    the two cannot be mistaken for each other, so no file needs a setting.
+    the two cannot be mistaken for each other, so no file needs a setting. A
+    folder without lines gives no rows.
     """
+    if not spark.read.schema("line string").option("recursiveFileLookup", True).text(path).limit(1).count():
+        return spark.createDataFrame([], RAW_FEED_SCHEMA)
     quoted = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
     names = spark.read.options(**quoted, recursiveFileLookup=True).csv(path).columns
     missing = [f.name for f in RAW_FEED_SCHEMA.fields if f.name not in names]
