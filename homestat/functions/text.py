@@ -112,9 +112,6 @@ def parse_sql(name: str, sql_type: str) -> str:
     valid = f"`{name}` RLIKE r'{_pattern(sql_type)}'"
     if sql_type == "DOUBLE":
         valid += f" AND abs({cast}) < double('inf')"
-    parsed = f"CASE WHEN {valid} THEN {cast} END"
     message = f"concat('unparseable {name}: ', `{name}`)"
-    return (
-        f"CASE WHEN `{name}` IS NOT NULL AND {parsed} IS NULL THEN raise_error({message}) "
-        f"ELSE {parsed} END AS `{name}`"
-    )
+    parsed = f"coalesce(CASE WHEN {valid} THEN {cast} END, raise_error({message}))"
+    return f"CASE WHEN `{name}` IS NOT NULL THEN {parsed} END AS `{name}`"

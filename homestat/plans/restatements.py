@@ -67,7 +67,9 @@ def upsert_table(spark: SparkSession, table: str, incoming_clean: DataFrame) ->
 
     data = f"{table}/data/{uuid.uuid4().hex}"
     merged = latest_per_key(current.unionByName(incoming), FACT_KEY, FEED_VERSION_ORDER)
-    merged.withColumn("data_month", data_month).write.partitionBy("data_month").parquet(data)
+    # Rows are brought together by month first, so that not every task writes a file for every month.
+    by_month = merged.withColumn("data_month", data_month).hint("rebalance", "data_month")
+    by_month.write.partitionBy("data_month").parquet(data)
     folders.update({m: f"{data}/data_month={m}" for m in touched})
     spark.createDataFrame(sorted(folders.items()), LIST_SCHEMA).coalesce(1).write.json(f"{table}/lists/{number + 1}")
     return {"inserted": counts["inserted"], "replaced": counts["replaced"]}
