@@ -32,7 +32,10 @@ def _as_set(df):
 def test_upsert_equals_latest_whatever_the_cutoff(spark, scratch):
     clean = clean_feed(_restated_feed(spark))
     expected = _as_set(latest_per_key(clean))
-    for i, cutoff in enumerate([T0, T0 + dt.timedelta(days=45), T0 + dt.timedelta(days=365)]):
+    # Three keys in all; before the second cutoff there are two, of which one is restated later.
+    cases = [(T0, {"inserted": 3, "replaced": 0}), (T0 + dt.timedelta(days=45), {"inserted": 1, "replaced": 1}),
+             (T0 + dt.timedelta(days=365), {"inserted": 0, "replaced": 0})]
+    for i, (cutoff, counts) in enumerate(cases):
         path = f"{scratch}/t{i}"
         upsert_table(spark, path, clean.where(F.col("received_at") < F.lit(cutoff)))
         stats = upsert_table(spark, path, clean.where(F.col("received_at") >= F.lit(cutoff)))
@@ -40,7 +43,7 @@ def test_upsert_equals_latest_whatever_the_cutoff(spark, scratch):
         again = upsert_table(spark, path, clean.where(F.col("received_at") >= F.lit(cutoff)))
         assert again == {"inserted": 0, "replaced": 0}
         assert _as_set(read_clean_table(spark, path)) == expected
-        assert stats["inserted"] + stats["replaced"] >= 0
+        assert stats == counts
 
 
 def test_stream_with_restart_equals_batch(spark, scratch):
