@@ -4,7 +4,8 @@ Every word leads a window of itself and the words after it in its piece of text,
 filled up where the piece ends. Only these longest windows are counted. ROLLUP
 over their columns then sums the counts of successively shorter beginnings, which
 gives the frequency of every shorter phrase as well, since each phrase begins some
-window.
+window. Single words have been counted before, so windows without a second word
+are not needed.
 
 A phrase is at most as frequent as any pair of words in it, so windows end
 before the first pair that is too rare. Which words and pairs are frequent is kept in a
@@ -44,6 +45,8 @@ _IN_WORD[list(b" \t")] = False
 
 #: Places of the filter of frequent words and pairs: 16 MB for each, however many there are.
 FILTER_PLACES = 1 << 24
+#: Bits of a pair's name that are counted. Pairs that share them only fill the filter.
+PAIR_BITS = 40
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 
 
@@ -60,7 +63,7 @@ def _tokens(batch: pa.RecordBatch):
         if not len(starts):
             continue
         owner = np.repeat(np.arange(first, end), np.diff(firsts))
-        words = mix64(word_hashes(part, starts, ends) ^ codes[spoken[owner]]) | np.uint64(1)
+        words = np.maximum(mix64(word_hashes(part, starts, ends) ^ codes[spoken[owner]]), np.uint64(1))
         breaks = np.concatenate([[0], np.cumsum(_SEPARATES[part])])
         followed = np.append((owner[1:] == owner[:-1]) & (breaks[starts[1:]] == breaks[ends[:-1]]), False)
         yield languages.dictionary, part, starts, ends, words, spoken[owner], followed
@@ -68,11 +71,11 @@ def _tokens(batch: pa.RecordBatch):
 
 def _pair_names(words: np.ndarray) -> np.ndarray:
     """A name for each word and the next one; the last has none and gets 0."""
-    return np.append(mix64(mix64(words[:-1]) + words[1:]), np.uint64(0))
+    return np.append(mix64(mix64(words[:-1]) + words[1:]) >> np.uint64(64 - PAIR_BITS), np.uint64(0))
 
 
 def _places(names: np.ndarray) -> np.ndarray:
-    return (names >> np.uint64(40)).astype(np.int64) % FILTER_PLACES
+    return (names % np.uint64(FILTER_PLACES)).astype(np.int64)
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -104,8 +107,8 @@ def _pair_counts(batches, frequent: np.ndarray):
             yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(times)], ["pair", "n"])
 
 
-def _windows(batches, frequent: np.ndarray, frequent_pairs: np.ndarray):
-    """Sums of equal windows in each run of texts; 0 fills up a window after its last word."""
+def _windows(batches, frequent_pairs: np.ndarray):
+    """Sums of equal windows of two words or more in each run of texts; 0 fills up a window after its last word."""
     for batch in batches:
         for *_, words, _, followed in _tokens(batch):
             on = followed & frequent_pairs[_places(_pair_names(words))]
@@ -115,14 +118,14 @@ def _windows(batches, frequent: np.ndarray, frequent_pairs: np.ndarray):
                 reaches = reaches[:-1] & on[k - 1: -1]
                 windows[k, :-k] = np.where(reaches, words[k:], 0)
                 name = mix64(name + windows[k])
-            known = np.flatnonzero(frequent[_places(words)])
-            _, place, times = np.unique(name[known], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*[pa.array(w[known[place]].view(np.int64)) for w in windows], pa.array(times)], [*WORDS, "n"])
+            leads = np.flatnonzero(windows[1])
+            _, place, times = np.unique(name[leads], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*[pa.array(w[leads[place]].view(np.int64)) for w in windows], pa.array(times)], [*WORDS, "n"])
 
 
 def _filter(names: DataFrame, column: str) -> np.ndarray:
     """A table of ``FILTER_PLACES`` truth values: whether any of the names has this place."""
-    place = F.shiftrightunsigned(column, 40) % FILTER_PLACES
+    place = F.col(column).bitwiseAND(FILTER_PLACES - 1)
     taken = names.select(place.cast("int").alias("place")).distinct().toArrow()["place"].to_numpy()
     table = np.zeros(FILTER_PLACES, bool)
     table[taken] = True
@@ -144,11 +147,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFra
     known_pairs = context.broadcast(_filter(pairs.where(F.col("n") >= least), "pair"))
 
     columns = ", ".join(f"{c} long" for c in (*WORDS, "n"))
-    windows = docs.mapInArrow(lambda batches: _windows(batches, known.value, known_pairs.value), columns)
-    summed = windows.rollup(*WORDS).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    phrase = F.array_compact(F.array(*WORDS))
-    phrases = summed.select(phrase.alias("phrase"), "f").where((F.size("phrase") > 0) & (F.element_at("phrase", -1) != 0))
-    return materialize(phrases, "frequent-phrases"), words
+    windows = docs.mapInArrow(lambda batches: _windows(batches, known_pairs.value), columns)
+    summed = docs.sparkSession.sql(
+        "SELECT w1, w2, w3, w4, w5, sum(n) AS f FROM {windows} GROUP BY w1, w2, ROLLUP (w3, w4, w5) HAVING sum(n) >= {least}", windows=windows, least=least
+    )
+    # A beginning that ends in a filled-up place is a shorter phrase's, which has a row of its own.
+    longer = summed.select(F.array_compact(F.array(*WORDS)).alias("phrase"), "f").where(F.element_at("phrase", -1) != 0)
+    single = words.where("word != 0").select(F.array("word").alias("phrase"), F.col("n").alias("f"))
+    return materialize(longer.unionByName(single), "frequent-phrases"), words
 
 
 def _in_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
