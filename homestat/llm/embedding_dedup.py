@@ -14,13 +14,18 @@ without a list of pairs. Equal vectors are compared as one, with a weight.
 Measured on random pairs at a cosine of exactly 0.9, all of 1500 shared a
 filter.
 
-Defined results: vectors that are null, zero, of another length than most, or
-that hold null or non-finite components link with nothing and keep their row.
+Vectors of different lengths do not link; each length has filters of its own.
+
+Defined results: vectors that are null or zero, or that hold null or non-finite
+components link with nothing and keep their row; repeated rows link with each
+other; an empty table gives no rows. Only the id and the vector are read, so other
+columns may have any name.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -90,21 +95,21 @@ def _linked(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
     return left @ right.T >= cosine
 
 
-def compare_bucket(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, side: np.ndarray, code: int, filters: CapFilters, cosine: float):
+def compare_bucket(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, side: np.ndarray, code: int, codes: int, owner: np.ndarray, found: np.ndarray, cosine: float):
     """Links between the vectors that share a filter whose first half is ``code``.
 
+    ``owner`` and ``found`` are all (vector, filter) pairs of these vectors.
     ``side`` is 0 everywhere, or tells two parts apart of which only pairs
     across count. Returns for each vector the weight of the partners that no
     earlier filter has seen, and the smallest id linked to it here.
     """
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    owner, found = filters.decode(vectors)
-    counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    counts = np.zeros(len(ids), np.int64)
     order = np.argsort(ids, kind="stable")
     rank = np.empty(len(ids), np.int64)
     rank[order] = np.arange(len(ids))
     labels = rank.copy()
-    here = found // filters.codes == code
+    here = found // codes == code
     members = owner[here][np.argsort(found[here], kind="stable")]
     names, starts = np.unique(np.sort(found[here]), return_index=True)
     crossing = side.any() and not side.all()
@@ -156,32 +161,22 @@ def _share_earlier(rows: np.ndarray, columns: np.ndarray, owner: np.ndarray, fou
     return table(rows, names) @ table(columns, names).T > 0
 
 
-def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors at the cosine or above) and ``component_id``, for each row."""
-    spark = embeddings.sparkSession
-    rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
-    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    good = rows.where(usable & F.col("vec_id").isNotNull())
-    classes = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
-    usual = classes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    dimensions = usual["length"]
-    codes = max(LEAST_CODES, int(np.ceil(np.sqrt(usual["count"] * FILTERS_EACH / BUCKET_ROWS))))
-    filters = spark.sparkContext.broadcast(CapFilters.build(dimensions, codes))
+def _links_of_length(classes: DataFrame, dimensions: int, count: int, cosine: float) -> DataFrame:
+    """For vectors of one length that link within a bucket: ``n``, the weight of new partners, and ``least``, the smallest id reached there."""
+    codes = max(LEAST_CODES, int(np.ceil(np.sqrt(count * FILTERS_EACH / BUCKET_ROWS))))
+    filters = classes.sparkSession.sparkContext.broadcast(CapFilters.build(dimensions, codes))
 
     def vectors_of(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
 
     @F.arrow_udf("array<int>")
-    def first_codes(vectors: pa.Array) -> pa.Array:
+    def filters_of(vectors: pa.Array) -> pa.Array:
         owner, found = filters.value.decode(vectors_of(vectors))
-        pairs = np.unique(owner * (ROTATIONS * codes) + found // codes)
-        ends = np.searchsorted(pairs, np.arange(len(vectors) + 1) * (ROTATIONS * codes))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs % (ROTATIONS * codes), pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(vectors) + 1)), pa.int32()), pa.array(found, pa.int32()))
 
-    placed = materialize(classes.where(F.size("vector") == dimensions).withColumn("buckets", first_codes(F.col("vector"))), "filters")
-    spread = placed.select("id", "weight", "vector", F.explode("buckets").alias("bucket"))
+    placed = materialize(classes.withColumn("filters", filters_of(F.col("vector"))), "filters")
+    bucket = F.explode(F.array_distinct(F.transform("filters", lambda f: F.floor(f / codes).cast("int"))))
+    spread = placed.select("id", "weight", "vector", "filters", bucket.alias("bucket"))
     parts = spread.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     split = spread.join(parts, "bucket").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -191,12 +186,29 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9, id_col: str =
         table = table.combine_chunks()
         ids, weights = table["id"].to_numpy(), table["weight"].to_numpy()
         side = (table["part"].to_numpy() != key[1].as_py()).astype(np.int8)
-        counts, least = compare_bucket(ids, weights, vectors_of(table["vector"].combine_chunks()), side, key[0].as_py(), filters.value, cosine)
+        lists = table["filters"].combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+        found = lists.flatten().to_numpy().astype(np.int64)
+        counts, least = compare_bucket(ids, weights, vectors_of(table["vector"].combine_chunks()), side, key[0].as_py(), codes, owner, found, cosine)
         seen = (counts > 0) | (least != ids)
         return pa.table({"id": ids[seen], "n": counts[seen], "least": least[seen]})
 
-    found = split.select("bucket", "first", "second", "part", "id", "weight", "vector").groupBy("bucket", "first", "second").applyInArrow(compare, "id long, n long, least long")
-    found = materialize(found, "links")
+    columns = ("bucket", "first", "second", "part", "id", "weight", "vector", "filters")
+    return split.select(*columns).groupBy("bucket", "first", "second").applyInArrow(compare, "id long, n long, least long")
+
+
+def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors at the cosine or above) and ``component_id``, for each row."""
+    spark = embeddings.sparkSession
+    rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
+    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    good = rows.where(usable & F.col("vec_id").isNotNull())
+    classes = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()  # one row for each length
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    links = [_links_of_length(classes.where(F.size("vector") == r["length"]), r["length"], r["count"], cosine) for r in lengths]
+    found = materialize(reduce(DataFrame.unionByName, links), "links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     totals = found.groupBy("id").agg(F.sum("n").alias("n"))
     named = classes.join(totals, "id", "left").join(components, "id", "left").select(

@@ -81,9 +81,9 @@ def embeddings_with_groups():
 
 def check_embeddings(spark, rows):
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.linked_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
-    units = {i: np.array(v) / np.linalg.norm(v) for i, v in rows if v and len(v) == 64 and None not in v and np.isfinite(v).all() and any(v)}
+    units = {i: np.array(v) / np.linalg.norm(v) for i, v in rows if v and None not in v and np.isfinite(v).all() and any(v)}
     ids = sorted(units)
-    close = np.array([units[i] for i in ids]) @ np.array([units[i] for i in ids]).T >= 0.9
+    close = np.array([[len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.9 for j in ids] for i in ids])
     place = {i: n for n, i in enumerate(ids)}
     root = components(ids, lambda a, b: close[place[a], place[b]])
     expected = {i: (int(close[place[i]].sum()) - 1, root[i]) if i in units else (0, i) for i, _ in rows}
@@ -94,6 +94,12 @@ def test_linked_embeddings(spark):
     check_embeddings(spark, embeddings_with_groups())
 
 
+def test_embeddings_of_two_lengths(spark):
+    longer = embeddings_with_groups()[:100]
+    shorter = [(2000 + i, v[:10]) for i, v in longer[:60]]
+    check_embeddings(spark, longer + shorter)
+
+
 def test_embedding_buckets_in_parts(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PART_ROWS", 5)
     monkeypatch.setattr(embedding_dedup, "_BLOCK", 4)
