@@ -150,10 +150,14 @@ def redact(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
     return F.when(F.size(findings) > 0, F.aggregate(findings, state, step, join)).otherwise(text)
 
 
-def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and where they are."""
+def find_document_secrets(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind, and where they are.
+
+    With the ledger of former runs, only blobs that it lacks are scanned;
+    without one, a new ledger is begun.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    scanned = scan_versions(docs, work_dir(spark, "secret-ledger"))
+    scanned = scan_versions(docs, ledger_path or work_dir(spark, "secret-ledger"))
     base = F.filter("findings", lambda f: f["rule"] < len(BASE_RULES))
     rule_of = F.col("findings.rule")
     counts = [(F.size(rule_of) - F.size(F.array_remove(rule_of, i))).cast("long").alias(f"n_{r.name}") for i, r in enumerate(BASE_RULES)]

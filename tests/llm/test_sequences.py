@@ -114,6 +114,21 @@ def test_pipeline_stages_on_odd_documents(spark):
     assert not kept & {0, 1, 2, 7, 8, 9, 100} and {3, 4, 5, 6, 10, 500} <= kept
 
 
+def test_stages_return_columns_of_any_name_unchanged(spark):
+    names = ["epoch", "findings", "blob_id", "_whole", "_row", "piece", "other_columns", "block", "a.b"]
+    # A made-up password.
+    rows = [row(i, prose(i, 80) + " password=abcdefgh1234") for i in range(6)]
+    docs = documents(spark, rows).drop("name", "_row")
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = materialize(stage(spark, docs, ""), "stage")
+        assert out.columns == docs.columns
+        found = out.collect()
+        assert {r["doc_id"] for r in found} == set(range(6)) and all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names)
+        docs = out
+    assert not docs.where(F.col("text").contains("abcdefgh1234")).count()
+
+
 def test_documents_without_language_labels_are_kept(spark):
     rows = [(*r[:2], None, *r[3:]) for r in odd_documents()]
     docs = documents(spark, rows).drop("name", "_row")
