@@ -3,18 +3,41 @@
 Each stage takes the documents that the one before kept, as a written table, and
 returns documents with the same columns; the last returns where each piece of
 text lies in the training sequences. Every stage reads whole texts and learns,
-where it learns, from its own input.
+where it learns, from its own input. Columns that no stage knows pass through as
+one, so their names cannot clash with those that the operators use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestat.llm import language_id, minhash_dedup, secret_scan, sequence_packing, source_mixing
 from homestat.session import materialize, table_path, work_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def carrying_other_columns(stage: Stage) -> Stage:
+    """The stage, with all columns but those of documents put into one while it runs."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+        if not others:
+            return stage(spark, docs, data_dir)
+        known = [c for c in docs.columns if c in DOCUMENT_COLUMNS]
+        result = stage(spark, docs.select(*known, F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns")), data_dir)
+        return result.select(*[F.col(c if c in known else f"other_columns.`{c}`").alias(c) for c in docs.columns])
 
+    return run_stage
+
+
+@carrying_other_columns
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language found, and drop documents without any letter.
 
@@ -28,6 +51,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
+@carrying_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles.
 
@@ -44,13 +68,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return once.unionByName(more).select(*docs.columns)
 
 
+@carrying_other_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put a mark in place of every secret in the texts; no document is dropped."""
+    """Put a mark in place of every secret in the texts; no document is dropped.
+
+    The scanner replaces the text by its findings, so the text travels under another name.
+    """
     scanned = secret_scan.scan_versions(docs.withColumn("_whole", F.col("text")), work_dir(spark, "secret-ledger"))
     clean = scanned.withColumn("text", secret_scan.redact(F.col("_whole"), F.col("findings")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@carrying_other_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice, and lose none."""
     return source_mixing.mix_sources(docs, max_repeats=source_mixing.MAX_REPEATS).select(*docs.columns)
