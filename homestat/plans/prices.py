@@ -59,9 +59,11 @@ def newest_known_price(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
     """``forecast_id`` with the month and price of the newest earlier month that was known when it was published.
 
     A forecast meets the deliveries of its own series only, and the best one is
-    picked in the task that joins them.
+    picked in the task that joins them. Lines of a month that arrived at the
+    same time count as one, so repeated lines do not multiply the join.
     """
-    known = clean.select(*SERIES_KEY, F.struct("month", "received_at", "source_file", "line_no", "avg_price").alias("known"))
+    version = F.struct("month", "received_at", "source_file", "line_no", "avg_price")
+    known = clean.groupBy(*SERIES_KEY, "month", "received_at").agg(F.max(version).alias("known")).select(*SERIES_KEY, "known")
     published = forecasts.select("forecast_id", *SERIES_KEY, F.col("month").alias("target"), "created_at")
     earlier = (F.col("known.received_at") <= F.col("created_at")) & (F.col("known.month") < F.col("target"))
     newest = published.join(known, list(SERIES_KEY)).where(earlier).groupBy("forecast_id").agg(F.max("known").alias("known"))
