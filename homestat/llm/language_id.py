@@ -7,7 +7,8 @@ of texts is scored with numpy.
 
 Defined results: null texts and texts without any letter get ``und`` and score
 0. With no labelled text at all every document gets ``und``. Other columns of
-the input pass through untouched, whatever their names.
+the input pass through untouched, whatever their names. An empty table gives no
+rows.
 """
 
 from __future__ import annotations

@@ -13,7 +13,8 @@ bounded and they are broadcast. A text's other words and pairs are joined to the
 tables; none of them is frequent, so no key is hot.
 
 Defined results: null and empty texts are one token, the end; with no training
-texts every token has the same probability; repeated rows are scored each.
+texts every token has the same probability; repeated rows are scored each;
+an empty table gives no rows.
 """
 
 from __future__ import annotations

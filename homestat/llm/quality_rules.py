@@ -6,7 +6,8 @@ table, not another pass over the texts.
 
 Defined results: a null or empty text has no words, measures 0 everywhere and
 fails ``too_short`` alone. Columns of the input other than the text pass
-through, so none of them may bear the name of a ledger column.
+through, so none of them may bear the name of a ledger column. An empty table
+gives an empty ledger.
 """
 
 from __future__ import annotations

@@ -14,7 +14,8 @@ and stand at the same distance from that gram.
    distance from the gram are sorted.
 
 Defined results: null and empty texts have no bytes; texts shorter than
-``length`` stay whole; rows equal in id and text are one document.
+``length`` stay whole; rows equal in id and text are one document; an empty
+table gives no rows.
 """
 
 from __future__ import annotations

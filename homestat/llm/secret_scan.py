@@ -8,7 +8,8 @@ Spark's own functions.
 
 Defined results: a null text is the empty blob and has no findings; repeated
 rows and copies each get the findings of their blob; other columns pass
-through. A stopped run leaves whole ledger rows or none, and its repetition
+through, but for those named as the two that are added; an empty table gives no
+rows. A stopped run leaves whole ledger rows or none, and its repetition
 scans what is missing.
 """
 
@@ -124,7 +125,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, text_col: str = "text",
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("rule_version") == version)
     # Only blobs with findings travel; every other blob of the versions is known to have none.
     found = ledger.where(F.size("findings") > 0).select("blob_id", "findings")
-    passed = [F.col(c) for c in versions.columns if c != text_col]
+    passed = [F.col(c) for c in versions.columns if c not in (text_col, "blob_id", "findings")]
     none = F.array().cast("array<struct<start: int, rule: int, end: int>>")
     return versions.select(*passed, blob_id.alias("blob_id")).join(found, "blob_id", "left").withColumn("findings", F.coalesce("findings", none))
 

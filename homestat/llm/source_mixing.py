@@ -13,12 +13,14 @@ gathered: the driver sees only sums over all of them.
 
 Defined results: rows without a source are a source of their own; a null or
 empty text counts as one token, its end; repeated rows stay or go together in
-a partial pass; an empty table gives an empty mixture.
+a partial pass; an empty table gives an empty mixture. Other columns pass
+through, but for those named ``epoch`` and ``block``, which are replaced.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +66,10 @@ def find_exponent(sources: DataFrame, max_repeats: float | None = MAX_REPEATS, m
     return low if min_entropy is not None else high
 
 
+#: Columns that the mixture adds to documents, for good or on the way.
+OWN_COLUMNS = ("epoch", "block", "_name", "_passes", "_whole", "_last")
+
+
 def source_name(source: Column) -> Column:
     """A name that is never null: documents without a source have one too."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
@@ -112,6 +118,11 @@ def mix_sources(docs: DataFrame, source_col: str = "source", key_col: str = "doc
     ``target`` is ``max_repeats`` or ``min_entropy``. The texts are not shuffled:
     each row is compared with the few numbers that the plan has for its source.
     """
+    clashing = {c: f"{c}_{uuid.uuid4().hex}" for c in OWN_COLUMNS if c in docs.columns}
+    if clashing:
+        mixed = mix_sources(docs.withColumnsRenamed(clashing), source_col, key_col, text_col, block_tokens, **target)
+        replaced = [clashing.pop(c) for c in ("epoch", "block") if c in clashing]
+        return mixed.drop(*replaced).withColumnsRenamed({new: c for c, new in clashing.items()})
     name = source_name(F.col(source_col))
     sizes = docs.select(name.alias("name"), F.col(key_col).alias("key"), count_tokens(F.col(text_col)).alias("tokens"))
     plan = materialize(plan_mixture(materialize(sizes, "document-sizes"), block_tokens=block_tokens, **target), "mixture")

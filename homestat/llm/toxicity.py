@@ -11,7 +11,7 @@ Every document is scored, over its whole text.
 
 Defined results: null and empty texts get the score of a text without
 features; with no labelled rows every score is 0.5. Repeated labels of a
-document count once, toxic if any of them is.
+document count once, toxic if any of them is; an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -89,6 +89,15 @@ def test_exponent_for_an_entropy(spark):
     assert source_mixing.find_exponent(sources, min_entropy=5.0) == 0
 
 
+def test_mixing_with_columns_of_its_own_names(spark):
+    docs = documents(spark, mixture_rows()[:60])
+    plain = source_mixing.mix_sources(docs).select("doc_id", "epoch", "block")
+    clashing = docs.withColumns({c: F.concat(F.lit("x"), "doc_id") for c in source_mixing.OWN_COLUMNS})
+    mixed = source_mixing.mix_sources(clashing)
+    assert sorted(mixed.select("doc_id", "epoch", "block").collect()) == sorted(plain.collect())
+    assert all(r["_whole"] == r["_name"] == f"x{r['doc_id']}" for r in mixed.collect())
+
+
 def test_mixing_odd_and_empty_tables(spark):
     rows = odd_documents()
     mixed = source_mixing.mix_sources(documents(spark, rows))
