@@ -1,261 +1,186 @@
-"""Log-probabilities of texts under a word model learned from the corpus, as a weighted backoff automaton.
+"""Log-probabilities of texts under an n-gram model learned from the corpus, as a weighted backoff automaton.
 
-Every word is a state of the automaton. A state has an arc for each word that
-follows it at least twice in the training texts, with the discounted probability
-of the pair, and a failure arc with the weight left over, which leads to the
-root. There every word has its smoothed share of all tokens. Each token of a
-text leaves the state that the token before it has led to, and the logarithms
-add up.
+The automaton has a state for every run of words that the training texts hold,
+one word long or, for a higher order, longer. An arc leads from a state to each word seen after
+it; a failure arc leads to the state without the first word, with a weight that
+depends on how often the state was seen. At the root every word has its smoothed
+share of all tokens. A text is read once from left to right, and the logarithms
+of its arcs add up.
 
-The counts cover all training texts, by partial sums, and are written as tables.
-Common words and arcs make up a fixed share of all tokens, so their numbers are
-bounded and they are broadcast. A text's other words and pairs are joined to the
-tables; none of them is frequent, so no key is hot.
+The automaton grows with the corpus, so no task holds it whole. Texts are dealt
+into blocks of bounded size. Each block names its distinct n-grams once, these
+names meet in buckets by their hash, and every block gets back the counts of its
+own n-grams: the part of the automaton that its texts can reach. A frequent
+n-gram is one entry a block, so no key is hot, and nothing is broadcast.
 
 Defined results: null and empty texts are one token, the end; with no training
-texts every token has the same probability; repeated rows are scored each;
-an empty table gives no rows.
+texts every token has the same probability; repeated rows are scored each; an
+empty table gives no rows; a column named like a result gives way to it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from homestat.llm.textbytes import column_bytes, document_chunks, lower_ascii, mix64, word_bounds, word_hashes
-from homestat.session import materialize, table_path
+from homestat.llm.textbytes import column_bytes, document_chunks, lower_ascii, mix64, release_memory, word_bounds, word_hashes
+from homestat.session import table_path
 
 #: Added to every count at the root.
 SMOOTHING = 0.1
-#: Taken from the count of every pair that has an arc.
-DISCOUNT = 0.75
-#: Least count of a pair that has an arc.
-LEAST_PAIR = 2
-#: Least share of all tokens of a word and of an arc that are broadcast: at most a million each.
-COMMON_SHARE, ARC_SHARE = 1e-6, 1e-6
-#: Bits for the place of one of a million common words.
-PLACE_BITS = 20
-
-#: Set in every token, so that as signed numbers tokens are negative and places are not.
-TOKEN = np.uint64(1 << 63)
-END = np.uint64(0x656E64) | TOKEN
-#: Stands for no pair: the least number, which no place and hardly any hash gives.
-NO_PAIR = np.iinfo(np.int64).min
-
-
-def _tokens(texts: pa.Array):
-    """Runs of documents: first, how many, token hashes with an end after each text, and n + 1 offsets."""
+#: A state seen n times gives its failure arc the weight of FAILURE * n ** FAILURE_POWER further tokens.
+FAILURE, FAILURE_POWER = 4.0, 0.8
+#: Bytes of text in a block. There are about as many buckets as blocks.
+BLOCK_BYTES = 8 << 20
+
+END = np.uint64(0x9B1F3C5D7E2A4861)
+
+RESULTS = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts, with an end after each, and n + 1 offsets into them."""
     data, offsets = column_bytes(texts)
+    tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for first, end, part, cuts in document_chunks(data, offsets):
         part = lower_ascii(part)
         starts, ends, firsts = word_bounds(part, cuts)
-        tokens = np.full(len(starts) + end - first, END)
-        tokens[np.arange(len(starts)) + np.repeat(np.arange(end - first), np.diff(firsts))] = word_hashes(part, starts, ends) | TOKEN
-        yield first, end - first, tokens, firsts + np.arange(end - first + 1)
+        found = np.full(len(starts) + end - first, END)
+        found[np.arange(len(starts)) + np.repeat(np.arange(end - first), np.diff(firsts))] = word_hashes(part, starts, ends)
+        tokens.append(found)
+        sizes.append(np.diff(firsts) + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
 
 
-def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the values in the ascending keys, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    places = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return places, keys[places] == values
+def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each length up to ``order`` and each token, the n-gram that ends there, and whether the text has one.
 
+    A text starts in the state after an end. The end of the text before it, or
+    of the last one for the first, stands there.
+    """
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    names, there = [tokens], [np.ones(len(tokens), bool)]
+    for length in range(2, order + 1):
+        there.append(place >= length - 2)
+        names.append(np.where(there[-1], mix64(mix64(np.roll(names[-1], 1)) + tokens), tokens))
+    return np.stack(names), np.stack(there)
 
-def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: the name of its pair with the token before it, and both words.
 
-    A common word is given by its place, another by its token. Two places make
-    up a name that is not negative; all other names are hashes and negative. A
-    text starts in the state after an end.
-    """
-    tokens = np.concatenate([[END], tokens])
-    place, common = _find(words, tokens)
-    word = np.where(common, place, tokens.view(np.int64))
-    first, second = word[:-1], word[1:]
-    hashed = (mix64(mix64(first.view(np.uint64)) + second.view(np.uint64)) | TOKEN).view(np.int64)
-    return np.where(common[:-1] & common[1:], first << PLACE_BITS | second, hashed), first, second
-
-
-def _summed(batches):
-    """Sums of equal tokens, one batch of texts at a time."""
-    for batch in batches:
-        parts = [np.unique(tokens, return_counts=True) for _, _, tokens, _ in _tokens(batch.column(0))]
-        keys = np.concatenate([k for k, _ in parts]) if parts else np.zeros(0, np.uint64)
-        unique, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, np.concatenate([n for _, n in parts]) if parts else None, len(unique)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(sums)], ["key", "n"])
-
-
-def _summed_pairs(batches, words: np.ndarray):
-    """Sums of equal pairs, one run of texts at a time; only pairs with a hashed name carry their words."""
-    for batch in batches:
-        for _, _, tokens, _ in _tokens(batch.column(0)):
-            names, first, second = _pairs(words, tokens)
-            unique, place, sums = np.unique(names, return_index=True, return_counts=True)
-            both = [np.where(unique < 0, word[place], 0) for word in (first, second)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (unique, *both, sums))], ["key", "first", "second", "n"])
-
-
-def _distinct(owner: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many distinct values each of ``count`` owners has, these values, and how often each occurs."""
-    order = np.lexsort((values, owner))
-    owner, values = owner[order], values[order]
-    new = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])) if len(values) else np.zeros(0, np.int64)
-    return np.bincount(owner[new], minlength=count), values[new].view(np.int64), np.diff(np.append(new, len(values))).astype(np.int32)
-
-
-@dataclass(frozen=True)
-class BackoffAutomaton:
-    """Common words with their log-probability at the root and their failure weight, and common arcs."""
-
-    words: np.ndarray
-    log_root: np.ndarray
-    log_failure: np.ndarray
-    arcs: np.ndarray
-    log_arc: np.ndarray
-
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: whether it is common, its log-probability at the root and in its state, and its pair, or none for a common arc.
-
-        What other words and arcs add is still missing.
-        """
-        place, common = _find(self.words, np.concatenate([[END], tokens]))
-        known, state = common[:-1], place[:-1]
-        place, common = place[1:], common[1:]
-        root = np.zeros(len(tokens))
-        root[common] = self.log_root[place[common]]
-        score = root.copy()
-        score[known] += self.log_failure[state[known]]
-        names, _, _ = _pairs(self.words, tokens)
-        arc, follows = _find(self.arcs, names)
-        score[follows] = self.log_arc[arc[follows]]
-        return common, root, score, np.where(follows, NO_PAIR, names)
-
-
-def train_automaton(texts: DataFrame) -> tuple[DataFrame, DataFrame, int, int, BackoffAutomaton]:
-    """Words and arcs that are not common, the number of tokens and of distinct ones, and the automaton.
-
-    The words come with their count ``n`` and the part of it that is ``left``
-    to the failure arc, the arcs with what they add to a score by failure.
-    """
-    counts = texts.mapInArrow(_summed, "key long, n long")
-    counts = materialize(counts.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = n_tokens + SMOOTHING * (n_words + 1)
+def _planes(numbers: np.ndarray) -> bytes:
+    """The bytes of 64-bit numbers, all lowest ones first, so that the zeros of small numbers lie together and compress."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: pa.Scalar, dtype: type) -> np.ndarray:
+    raw = np.frombuffer(planes.as_buffer(), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view(dtype).ravel()
+
+
+def _by_bucket(names: np.ndarray, times: np.ndarray, bits: int) -> dict[str, list]:
+    """Ascending names as steps from one to the next, and their counts, cut where the first ``bits`` bits change."""
+    buckets = (names >> np.uint64(64 - bits)).astype(np.int64)
+    cuts = [*np.flatnonzero(np.diff(buckets, prepend=-1)), len(names)]
+    found = {"bucket": [], "names": [], "times": []}
+    for start, end in zip(cuts, cuts[1:]):
+        found["bucket"].append(int(buckets[start]))
+        found["names"].append(_planes(np.diff(names[start:end], prepend=np.uint64(0))))
+        found["times"].append(_planes(times[start:end]))
+    return found
 
-    def gathered(table: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.where(F.col("n") >= share * n_tokens).select("key", "n").toArrow()  # at most 1 / share rows
-        keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-        order = np.argsort(keys)
-        return keys[order], n[order]
-
-    words, n = gathered(counts, COMMON_SHARE)
-    words = words.view(np.uint64)
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(words)
-    pairs = texts.mapInArrow(lambda batches: _summed_pairs(batches, shared.value), "key long, first long, second long, n long")
-    pairs = pairs.groupBy("key", "first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
-    pairs = materialize(pairs, "pair-counts")
-
-    # What the discounts and the pairs without an arc leave goes to the failure arc.
-    first = F.when(F.col("key") < 0, F.col("first")).otherwise(F.shiftright("key", PLACE_BITS))
-    taken = pairs.groupBy(first.alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    taken = materialize(taken, "arc-weights")
-    rows = taken.where("word >= 0").toArrow()  # common words only
-    left = n.astype(np.float64)
-    left[rows["word"].to_numpy()] -= rows["taken"].to_numpy()
-    rare = counts.where(F.col("n") < COMMON_SHARE * n_tokens).join(taken.where("word < 0"), F.col("key") == F.col("word"), "left")
-    rare = materialize(rare.select("key", "n", (F.col("n") - F.coalesce("taken", F.lit(0.0))).alias("left")), "rare-words")
-
-    arcs, n_arc = gathered(pairs.where("key >= 0"), ARC_SHARE)
-    log_root, log_failure = np.log10((n + SMOOTHING) / total), np.log10(left / n)
-    state, word = arcs >> PLACE_BITS, arcs & (1 << PLACE_BITS) - 1
-    log_arc = np.log10((n_arc - DISCOUNT + left[state] * (n[word] + SMOOTHING) / total) / n[state])
-    automaton = BackoffAutomaton(words, log_root, log_failure, arcs, log_arc)
-    return rare, _other_arcs(pairs, rare, context.broadcast((n, left)), n_tokens, total), n_tokens, n_words, automaton
-
-
-def _other_arcs(pairs: DataFrame, rare: DataFrame, common, n_tokens: int, total: float) -> DataFrame:
-    """Each arc that is not broadcast, with what it adds to the score that its failure arc and the root give."""
-
-    @F.arrow_udf("double")
-    def added(first: pa.Array, second: pa.Array, times: pa.Array, left: pa.Array, n: pa.Array) -> pa.Array:
-        def filled(word: pa.Array, found: pa.Array, values: np.ndarray) -> np.ndarray:
-            word, found = word.to_numpy(), found.fill_null(0).to_numpy(zero_copy_only=False).astype(np.float64)
-            found[word >= 0] = values[word[word >= 0]]
-            return found
-
-        n_common, left_common = common.value
-        below = filled(first, left, left_common) * (filled(second, n, n_common) + SMOOTHING) / total
-        return pa.array(np.log10(1 + (times.to_numpy() - DISCOUNT) / below))
-
-    near = pairs.where((F.col("key") >= 0) & (F.col("n") < ARC_SHARE * n_tokens))
-    none = F.lit(None).cast("double")
-    place = F.col("key").bitwiseAND((1 << PLACE_BITS) - 1)
-    near = near.select("key", added(F.shiftright("key", PLACE_BITS), place, "n", none, none).alias("added"))
-    # Places have no row to meet; the other word, turned positive, spreads them over all tasks.
-    met_first = F.when(F.col("first") < 0, F.col("first")).otherwise(F.bitwise_not("second"))
-    met_second = F.when(F.col("second") < 0, F.col("second")).otherwise(F.bitwise_not("first"))
-    far = pairs.where("key < 0").select("key", "first", "second", F.col("n").alias("times"), met_first.alias("_a"), met_second.alias("_b"))
-    far = far.join(rare.select(F.col("key").alias("_a"), "left"), "_a", "left").join(rare.select(F.col("key").alias("_b"), "n"), "_b", "left")
-    return near.unionByName(far.select("key", added("first", "second", "times", "left", "n").alias("added")))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
+
+def _met(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """All names of a bucket's rows, their counts, and where each row's names end."""
+    names = [np.cumsum(_numbers(x, np.uint64), dtype=np.uint64) for x in table["names"]]
+    return np.concatenate(names), np.concatenate([_numbers(x, np.int64) for x in table["times"]]), np.cumsum([len(x) for x in names])
+
+
+def _count_words(training: DataFrame, bits: int) -> tuple[int, int]:
+    """How many tokens the texts have, and how many distinct ones."""
+
+    def summed(batches):
+        for batch in batches:
+            names, times = np.unique(_tokens(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict(_by_bucket(names, times.astype(np.int64), bits))
+
+    def counted(table: pa.Table) -> pa.Table:
+        names, times, _ = _met(table)
+        return pa.table({"tokens": [int(times.sum())], "words": [len(np.unique(names))]})
+
+    parts = training.mapInArrow(summed, "bucket long, names binary, times binary")
+    parts = parts.groupBy("bucket").applyInArrow(counted, "tokens long, words long")
+    return tuple(parts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words")]).first())
+
+
+def log_probabilities(counts: np.ndarray, there: np.ndarray, total: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's log-probability at the root and in its state, from the counts of the n-grams that end there."""
+    root = (counts[0] + SMOOTHING) / total
+    found = root
+    for below, times, exists in zip(counts, counts[1:], there[1:]):
+        seen = np.roll(below, 1).astype(np.float64)
+        failure = FAILURE * np.maximum(seen, 1) ** FAILURE_POWER
+        found = np.where(exists, (times + failure * found) / (seen + failure), found)
+    return np.log10(root), np.log10(found)
+
+
+def score_texts(docs: DataFrame, learn: Column, text_col: str = "text", order: int = 2) -> DataFrame:
     """The other columns of ``docs``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    ``training`` has the texts to learn from as its only column. Both scores are
-    base-10 logarithms; the base score takes every token at the root.
+    The model learns from the rows for which ``learn`` is true. Both scores are
+    base-10 logarithms; the base score takes every token at the root. An arc
+    covers at most ``order`` words; each more costs about as much again.
     """
-    rare, arcs, n_tokens, n_words, automaton = train_automaton(training)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    lists = "words: array<bigint>, word_times: array<int>, pairs: array<bigint>, pair_times: array<int>"
-
-    @F.arrow_udf(f"struct<n_tokens: bigint, n_common: bigint, root: double, state: double, {lists}>")
-    def traverse(texts: pa.Array) -> pa.Array:
-        columns = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.float64, np.float64, *(np.int64, np.int64, np.int32) * 2)]
-        for _, count, tokens, offsets in _tokens(texts):
-            common, root, score, pairs = shared.value.score(tokens)
-            owner, other = np.repeat(np.arange(count), np.diff(offsets)), pairs != NO_PAIR
-            sums = [np.diff(offsets), np.add.reduceat(common, offsets[:-1], dtype=np.int64), np.add.reduceat(root, offsets[:-1]), np.add.reduceat(score, offsets[:-1])]
-            parts = [*sums, *_distinct(owner[~common], tokens[~common], count), *_distinct(owner[other], pairs[other], count)]
-            for column, part in zip(columns, parts, strict=True):
-                column.append(part)
-        *sums, n_words, words, word_times, n_pairs, pairs, pair_times = map(np.concatenate, columns)
-        found = [*map(pa.array, sums)]
-        for sizes, *values in ((n_words, words, word_times), (n_pairs, pairs, pair_times)):
-            bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-            found += [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in values]
-        return pa.StructArray.from_arrays(found, ["n_tokens", "n_common", "root", "state", "words", "word_times", "pairs", "pair_times"])
-
-    passed = [c for c in docs.columns if c != text_col]
-    scored = docs.select(*passed, F.monotonically_increasing_id().alias("_row"), traverse(F.col(text_col)).alias("_found"))
-    scored = materialize(scored.select(*passed, "_row", "_found.*"), "scores")
-    log_total = float(np.log10(n_tokens + SMOOTHING * (n_words + 1)))
-    # A word that occurs in a text is as often the state of the next token.
-    words = scored.select("_row", F.inline(F.arrays_zip(F.col("words").alias("key"), F.col("word_times").alias("times")))).join(rare, "key", "left")
-    words = words.select(
-        "_row", (F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - log_total)).alias("_log"),
-        (F.col("times") * F.coalesce(F.log10(F.col("left") / F.col("n")), F.lit(0.0))).alias("_more"),
-        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("_known"),
-    )
-    pairs = scored.select("_row", F.inline(F.arrays_zip(F.col("pairs").alias("key"), F.col("pair_times").alias("times")))).join(arcs, "key")
-    pairs = pairs.select("_row", F.lit(0.0).alias("_log"), (F.col("times") * F.col("added")).alias("_more"), F.lit(0).alias("_known"))
-    joined = words.unionByName(pairs).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("_log", "_more", "_known")])
-    log, more, known = F.coalesce("_log", F.lit(0.0)), F.coalesce("_more", F.lit(0.0)), F.coalesce("_known", F.lit(0))
-    return scored.join(joined, "_row", "left").select(
-        *passed, "n_tokens", (F.col("n_common") + known).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("root") + log).alias("base_score"), (F.col("state") + log + more).alias("score"),
+    results = StructType.fromDDL(RESULTS)
+    passed = [c for c in docs.columns if c != text_col and c not in results.names]
+    n_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = max(1, int(n_bytes // BLOCK_BYTES).bit_length())
+    n_tokens, n_words = _count_words(docs.where(learn).select(text_col), bits)
+    total = n_tokens + SMOOTHING * (n_words + 1)
+
+    def distinct(texts: pa.Table):
+        tokens, offsets = _tokens(texts["text"].combine_chunks())
+        names, there = _ngrams(tokens, offsets, order)
+        names, place = np.unique(names, return_inverse=True)
+        return names, place.reshape(there.shape), there, offsets
+
+    def asked(texts: pa.Table) -> pa.Table:
+        names, place, there, offsets = distinct(texts)
+        learned = np.repeat(texts["learn"].to_numpy(), np.diff(offsets)) & there
+        found = _by_bucket(names, np.bincount(place[learned], minlength=len(names)), bits)
+        release_memory()
+        return pa.table({"block": pa.repeat(texts["block"][0], len(found["bucket"])), **found})
+
+    def answered(bucket: pa.Table) -> pa.Table:
+        names, times, ends = _met(bucket)
+        names, place = np.unique(names, return_inverse=True)
+        counts = np.bincount(place, times, len(names)).astype(np.int64)[place]
+        release_memory()
+        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "times": [_planes(x) for x in np.split(counts, ends[:-1])]})
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        _, place, there, offsets = distinct(texts)
+        counts = np.concatenate([_numbers(x, np.int64) for x in answers.sort_by("bucket")["times"]])[place] * there
+        sums = [np.add.reduceat(x, offsets[:-1]) for x in ((counts[0] > 0).astype(np.int64), *log_probabilities(counts, there, total))]
+        release_memory()
+        values = [np.diff(offsets), sums[0], np.full(len(texts), n_tokens), *sums[1:]]
+        return pa.table([texts["passed"], *map(pa.array, values)], ["passed", *results.names])
+
+    row = F.monotonically_increasing_id()
+    blocks = docs.select(
+        F.pmod(F.xxhash64(row), F.lit(1 << bits)).alias("block"), F.coalesce(learn, F.lit(False)).alias("learn"),
+        F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *passed).alias("passed"),
     )
+    questions = blocks.groupBy("block").applyInArrow(asked, "block long, bucket long, names binary, times binary")
+    answers = questions.groupBy("bucket").applyInArrow(answered, "block long, bucket long, times binary")
+    schema = StructType([blocks.schema["passed"], *results])
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)
+    return found.select(*[F.col("passed")[c].alias(c) for c in passed], *results.names)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), docs.where(~held_out).select("text"))
+    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), ~F.col("held_out"))

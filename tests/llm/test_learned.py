@@ -1,7 +1,6 @@
 """Language identification, toxicity and language-model scores."""
 
 import collections
-import itertools
 import math
 
 import pytest
@@ -51,10 +50,15 @@ def test_toxicity_without_labels_is_undecided(spark):
     assert docs.select(toxicity.toxicity_score(spark, weights, F.col("text"))).first()[0] == 0.5
 
 
+def language_model_scores(spark, rows, learned, order=2):
+    docs = documents(spark, rows).select("doc_id", "text", F.col("doc_id").isin([r[0] for r in learned]).alias("learned"))
+    return lm_scoring.score_texts(docs, F.col("learned"), order=order).collect()
+
+
 def test_language_model_counts_and_sums(spark):
     rows = odd_documents() + [row(200 + i, prose(9, 50 + i, vocabulary=12)) for i in range(30)]
     training = [r for r in rows if r[0] % 5]
-    scored = lm_scoring.score_texts(documents(spark, rows).select("doc_id", "text"), documents(spark, training).select("text")).collect()
+    scored = language_model_scores(spark, rows, training)
     tokens = {r[0]: [*WORDS.findall(lower(r[1])), None] for r in rows}
     counts = collections.Counter(t for r in training for t in tokens[r[0]])
     total = sum(counts.values())
@@ -69,52 +73,66 @@ def test_language_model_counts_and_sums(spark):
     assert sum(r["score"] for r in model_text) > sum(r["base_score"] for r in model_text)
 
 
-def backoff_scores(rows, training):
-    """Score of each row by the definition, one token at a time."""
-    tokens = {r[0]: [None, *WORDS.findall(lower(r[1])), None] for r in rows}
-    counts = collections.Counter(t for r in training for t in tokens[r[0]][1:])
-    pairs = collections.Counter(p for r in training for p in itertools.pairwise(tokens[r[0]]))
-    arcs = {p: n - 0.75 for p, n in pairs.items() if n >= 2}
-    taken = collections.Counter()
-    for (first, _), n in arcs.items():
-        taken[first] += n
-    total = sum(counts.values()) + 0.1 * (len(counts) + 1)
+class BackoffByDefinition:
+    """The probability of one token after the tokens before it, from counts in plain dictionaries."""
+
+    def __init__(self, training, order):
+        self.order, self.counts = order, collections.Counter()
+        for r in training:
+            own = self.tokens(r)
+            self.counts.update(own[i - n + 1: i + 1] for i in range(1, len(own)) for n in range(1, order + 1) if n <= i + 1)
+        words = [g for g in self.counts if len(g) == 1]
+        self.total = sum(self.counts[g] for g in words) + 0.1 * (len(words) + 1)
 
-    def probability(first, second):
-        root = (counts[second] + 0.1) / total
-        return (arcs.get((first, second), 0) + (counts[first] - taken[first]) * root) / counts[first] if counts[first] else root
+    @staticmethod
+    def tokens(r):
+        return (None, *WORDS.findall(lower(r[1])), None)
 
-    return {i: sum(math.log10(probability(*p)) for p in itertools.pairwise(own)) for i, own in tokens.items()}
+    def probability(self, before, token):
+        if not before:
+            return (self.counts[token,] + 0.1) / self.total
+        seen = self.counts[before]
+        failure = 4 * max(seen, 1) ** 0.8
+        return (self.counts[*before, token] + failure * self.probability(before[1:], token)) / (seen + failure)
 
+    def score(self, r):
+        own = self.tokens(r)
+        return sum(math.log10(self.probability(own[max(0, i - self.order + 1): i], own[i])) for i in range(1, len(own)))
 
-@pytest.mark.parametrize("share", [1e-6, 4e-3, 2])
-def test_scores_are_the_same_whichever_words_and_arcs_are_broadcast(spark, monkeypatch, share):
-    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", share)
-    monkeypatch.setattr(lm_scoring, "ARC_SHARE", share)
+
+@pytest.mark.parametrize(("order", "block_bytes"), [(2, 1 << 23), (2, 3000), (3, 20_000)])
+def test_language_model_scores_follow_the_definition_in_blocks_of_any_size(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
     rows = odd_documents() + [row(200 + i, prose(9, 50 + i, vocabulary=60)) for i in range(30)]
     training = [r for r in rows if r[0] % 5]
-    scored = lm_scoring.score_texts(documents(spark, rows).select("doc_id", "text"), documents(spark, training).select("text")).collect()
-    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(backoff_scores(rows, training))
+    model = BackoffByDefinition(training, order)
+    scored = language_model_scores(spark, rows, training, order)
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx({r[0]: model.score(r) for r in rows})
 
 
 def test_a_pair_seen_twice_has_an_arc_in_a_large_corpus(spark):
     rows = [row(i, prose(i, 20_000)) for i in range(10)] + [row(20 + i, "quick zebra") for i in range(2)]
-    scored = lm_scoring.score_texts(documents(spark, rows).select("doc_id", "text"), documents(spark, rows).select("text")).collect()
-    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(backoff_scores(rows, rows))
+    model = BackoffByDefinition(rows, 2)
+    assert {r["doc_id"]: r["score"] for r in language_model_scores(spark, rows, rows)} == pytest.approx({r[0]: model.score(r) for r in rows})
+
+
+def test_the_words_after_any_state_share_all_probability():
+    model = BackoffByDefinition([row(i, prose(3, 40, vocabulary=6)) for i in range(50)], 3)
+    words = [g[0] for g in model.counts if len(g) == 1]
+    for before in [(), *(g for g in model.counts if len(g) < 3 and (len(g) == 1 or g[-1] is not None))]:
+        known = sum(model.probability(before, w) for w in words)
+        assert known + model.probability(before, "never seen") == pytest.approx(1)
 
 
-def test_arcs_and_failures_of_a_state_share_all_probability(spark):
-    texts = documents(spark, [row(i, prose(3, 40, vocabulary=6)) for i in range(50)]).select("text")
-    *_, automaton = lm_scoring.train_automaton(texts)
-    root = 10**automaton.log_root
-    arcs = {int(name): 10**p for name, p in zip(automaton.arcs, automaton.log_arc)}
-    for state in range(len(automaton.words)):
-        failure = 10 ** automaton.log_failure[state]
-        total = sum(arcs.get(state << lm_scoring.PLACE_BITS | word, failure * root[word]) for word in range(len(automaton.words)))
-        assert total + failure * (1 - root.sum()) == pytest.approx(1)
+def test_language_model_without_training_texts_or_texts(spark):
+    scored = language_model_scores(spark, [row(1, "a b"), row(1, "a b")], [])
+    assert [(r["n_tokens"], r["n_known"], r["train_tokens"], r["score"]) for r in scored] == [(3, 0, 0, 0)] * 2
+    assert language_model_scores(spark, [], []) == []
 
 
-def test_language_model_without_training_texts(spark):
-    empty = documents(spark, []).select("text")
-    scored = lm_scoring.score_texts(documents(spark, [row(1, "a b")]).select("doc_id", "text"), empty).first()
-    assert (scored["n_tokens"], scored["n_known"], scored["train_tokens"]) == (3, 0, 0)
+def test_language_model_keeps_other_columns(spark):
+    docs = documents(spark, odd_documents()).withColumns({"passed": F.array("source"), "block": F.lit(None), "learn": F.struct("lang"), "score": F.lit("old")})
+    scored = lm_scoring.score_texts(docs, F.lit(True))
+    kept = [c for c in docs.columns if c not in ("text", "score")]
+    assert scored.columns == [*kept, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert sorted(map(repr, scored.select(kept).collect())) == sorted(map(repr, docs.select(kept).collect()))
