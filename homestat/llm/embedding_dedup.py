@@ -67,9 +67,17 @@ class CapFilters:
                 columns.append(part @ (words / np.maximum(np.linalg.norm(words, axis=0), 1e-12)))
         filters = cls(np.rint(np.concatenate(columns, axis=1) * _SCALE), np.zeros(ROTATIONS), codes)
         scores = filters._scores(random.normal(size=(256, dimensions)))
-        share = 1 - FILTERS_EACH / codes**2
-        limits = [np.quantile((scores[:, r, 0, :, None] + scores[:, r, 1, None, :]).ravel(), share) for r in range(ROTATIONS)]
-        return cls(filters.directions, np.ceil(limits), codes)
+        # The limit lies just above this many scores; the others are not kept.
+        above = FILTERS_EACH * len(scores)
+        limits = []
+        for r in range(ROTATIONS):
+            highest = np.zeros(0)
+            for left, right in scores[:, r]:
+                highest = np.concatenate([highest, (left[:, None] + right).ravel()])
+                highest = np.partition(highest, -above - 1)[-above - 1:]
+            last, next_higher = np.partition(highest, 1)[:2]
+            limits.append(last + np.ceil((next_higher - last) * FILTERS_EACH / codes**2))
+        return cls(filters.directions, np.array(limits), codes)
 
     def _scores(self, vectors: np.ndarray) -> np.ndarray:
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
