@@ -90,6 +90,13 @@ def check_embeddings(spark, rows):
     assert found == expected
 
 
+def test_random_vectors_belong_to_the_intended_number_of_filters():
+    filters = embedding_dedup.CapFilters.build(16, codes=48)
+    owner, _ = filters.decode(np.random.default_rng(3).normal(size=(4_000, 16)))
+    each = len(owner) / 4_000 / embedding_dedup.ROTATIONS
+    assert abs(each / embedding_dedup.FILTERS_EACH - 1) < 0.2
+
+
 def test_linked_embeddings(spark):
     check_embeddings(spark, embeddings_with_groups())
 
