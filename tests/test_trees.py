@@ -1,6 +1,7 @@
 """Boosted-tree jobs with few trees."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,3 +41,19 @@ def test_trainer_tables_and_ensemble(spark, data_root):
     for r in rows:
         assert r["ensemble_prediction"] == pytest.approx(0.6 * r["xgb_prediction"] + 0.4 * r["deepar_prediction"])
         assert r["ensemble_lower_bound"] <= r["ensemble_upper_bound"]
+
+
+def test_a_model_does_not_depend_on_how_its_rows_are_dealt(spark):
+    # Made-up rows whose price follows one input in steps and the other not at all.
+    rows = spark.range(30_000).select(
+        F.concat(F.lit("R"), F.col("id")).alias("region"), F.lit("Condo").alias("property_type"), F.lit(dt.date(2020, 1, 1)).alias("month"),
+        (F.hash("id") % 500).cast("double").alias("x"))
+    rows = rows.withColumn("avg_price", F.when(F.col("x") > 100, 900.0).when(F.col("x") > -200, 500.0).otherwise(100.0) + F.hash("region") % 7)
+    rows = rows.withColumn("noise", (F.hash("region", "x") % 100).cast("double"))
+    models = [forecasting.fit_boosted_trees(rows.repartition(n, "noise"), replace(ForecastConfig(num_trees=25), training_rows_per_partition=size), ["x", "noise"])
+              for n, size in ((3, 50_000), (7, 4_000))]
+    assert models[0] == models[1] and len(models[0].trees) == 25
+    assert models[0].trees[0].inputs[0] == 0
+    # 25 steps of 5% leave 0.95^25 = 28% of each row's distance from the mean.
+    errors = [m.transform(rows).agg(F.avg(F.abs(F.col("xgb_prediction") - F.col("avg_price")))).first()[0] for m in models]
+    assert errors[0] == errors[1] == pytest.approx(0.28 * 330, rel=0.15)
