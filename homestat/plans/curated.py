@@ -16,7 +16,7 @@ from homestat.operators.cleaning import clean_feed, required_present, typed_feed
 from homestat.operators.kpis import add_demand_score, add_price_growth, row_kpis, with_demand_ranks
 from homestat.operators.versions import FEED_VERSION_ORDER, latest_per_key
 from homestat.plans.duckdb_sql import CURATED_FACT_SQL, PERCENTILE_RANKS_SQL, with_fact
-from homestat.schemas import CURATED_SCHEMA, FACT_KEY, FEED_COLUMNS, KPI_COLUMNS
+from homestat.schemas import CURATED_SCHEMA, FACT_KEY, FEED_COLUMNS, KPI_COLUMNS, SERIES_KEY
 from homestat.session import materialize, table_path, work_dir
 from homestat.sources import read_raw_feed
 
@@ -38,10 +38,13 @@ MARKET_ROW_COLUMNS = tuple(c for c in CURATED_COLUMNS if c != "demand_score")
 def latest_clean_rows(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Cleaned feed rows, newest delivery per (region, property_type, month).
 
-    Only the key, the version and ``columns`` are read and shuffled.
+    Only the key, the version and ``columns`` are read and shuffled. Rows are
+    dealt by series, so picking the newest delivery and every later step over
+    a series share one shuffle and one sort.
     """
     needed = {*FACT_KEY, *FEED_VERSION_ORDER, *columns}
-    return latest_per_key(clean_feed(raw).select(*[c for c in FEED_COLUMNS if c in needed]))
+    rows = clean_feed(raw).select(*[c for c in FEED_COLUMNS if c in needed])
+    return latest_per_key(rows.repartition(*SERIES_KEY))
 
 
 def market_rows_from_feed(raw: DataFrame, columns: Sequence[str] = MARKET_ROW_COLUMNS) -> DataFrame:
@@ -59,8 +62,9 @@ def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, columns: S
 
     The de-duplicated rows feed both the ranks and the output, so they are
     written once to the shared work area rather than recomputed from the feed
-    per branch. Ranks are taken on the key and the four inputs alone, and the
-    other columns are joined to the finished score once.
+    per branch. Ranks are taken on the key and the four inputs alone. The other
+    columns are joined to the finished scores of their series, which leaves
+    the rows dealt by series for the lags and rolling means that follow.
     """
     inputs = ("sales_volume", "employment_growth", "months_of_supply", "price_growth_mom")
     others = [c for c in columns if c != "demand_score"]
@@ -68,7 +72,9 @@ def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, columns: S
     scores = add_demand_score(rows.select(*FACT_KEY, *inputs), approximate)
     if {*others} <= {*scores.columns}:
         return scores.select(*columns)
-    return rows.select(*dict.fromkeys([*FACT_KEY, *others])).join(scores.select(*FACT_KEY, "demand_score"), list(FACT_KEY)).select(*columns)
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "demand_score"))).alias("_scores")
+    scored = rows.select(*dict.fromkeys([*FACT_KEY, *others])).join(scores.groupBy(*SERIES_KEY).agg(by_month), list(SERIES_KEY))
+    return scored.withColumn("demand_score", F.try_element_at("_scores", "month")).select(*columns)
 
 
 def market_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = MARKET_ROW_COLUMNS) -> DataFrame:

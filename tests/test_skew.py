@@ -5,7 +5,8 @@ import datetime as dt
 import pandas as pd
 
 from helpers import approx, feed_rows
-from homestat.plans.curated import curated_fact_from_feed
+from homestat.operators.features import FORMULA_BASE, formula_features
+from homestat.plans.curated import curated_fact_from_feed, market_rows_from_feed
 
 
 def _brute_force_pct(values: pd.Series) -> pd.Series:
@@ -46,3 +47,20 @@ def test_hot_key_and_hot_value(spark):
                 + 0.15 * _brute_force_pct(fact.price_growth_mom))
     for got, want in zip(fact.demand_score, expected):
         assert approx(got, want, 1e-12)
+
+
+def test_versions_growth_and_lags_share_one_shuffle(spark):
+    # Made-up feed of one row; the plan is the same for any number.
+    rows = formula_features(market_rows_from_feed(feed_rows(spark, [{"region": "R", "month": "2020-01-01", "avg_price": "1"}]), FORMULA_BASE))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_each_month_keeps_its_own_score(spark):
+    # Made-up feed: the score rises with sales; one month has none.
+    rows = [{"region": "R", "month": f"2020-{m:02d}-01", "avg_price": "100", "sales_volume": None if m == 5 else str(m * m), "inventory": "10"} for m in range(1, 9)]
+    fact = curated_fact_from_feed(feed_rows(spark, rows), columns=("region", "property_type", "month", "demand_score", "avg_rent"))
+    scores = [r["demand_score"] for r in fact.orderBy("month").collect()]
+    assert len(scores) == 8 and scores[4] is None
+    present = [s for s in scores if s is not None]
+    assert present == sorted(present) and len({*present}) == 7
