@@ -35,6 +35,12 @@ DERIVED_FROM = {
 MARKET_ROW_COLUMNS = tuple(c for c in CURATED_COLUMNS if c != "demand_score")
 
 
+def clean_rows_by_series(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """All cleaned deliveries, dealt by series: their key, version and ``columns``."""
+    needed = {*FACT_KEY, *FEED_VERSION_ORDER, *columns}
+    return clean_feed(raw).select(*[c for c in FEED_COLUMNS if c in needed]).repartition(*SERIES_KEY)
+
+
 def latest_clean_rows(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Cleaned feed rows, newest delivery per (region, property_type, month).
 
@@ -42,9 +48,7 @@ def latest_clean_rows(raw: DataFrame, columns: Sequence[str] = FEED_COLUMNS) ->
     dealt by series, so picking the newest delivery and every later step over
     a series share one shuffle and one sort.
     """
-    needed = {*FACT_KEY, *FEED_VERSION_ORDER, *columns}
-    rows = clean_feed(raw).select(*[c for c in FEED_COLUMNS if c in needed])
-    return latest_per_key(rows.repartition(*SERIES_KEY))
+    return latest_per_key(clean_rows_by_series(raw, columns))
 
 
 def market_rows_from_feed(raw: DataFrame, columns: Sequence[str] = MARKET_ROW_COLUMNS) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homestat.operators.cleaning import clean_feed
 from homestat.operators.kpis import series_window
-from homestat.plans.curated import market_rows, read_feed
+from homestat.plans.curated import clean_rows_by_series, market_rows, market_rows_from_feed, read_feed
 from homestat.plans.dashboard import market_areas, market_forecast
 from homestat.schemas import FACT_KEY, SERIES_KEY
 from homestat.session import materialize
@@ -58,22 +57,28 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_known_price(forecasts: DataFrame, clean: DataFrame) -> DataFrame:
     """``forecast_id`` with the month and price of the newest earlier month that was known when it was published.
 
-    A forecast meets the deliveries of its own series only, and the best one is
-    picked in the task that joins them. Lines of a month that arrived at the
-    same time count as one, so repeated lines do not multiply the join.
+    A forecast meets the deliveries of its own series only, and deliveries
+    dealt by series are not shuffled again. Lines of a month that arrived at
+    the same time count as one, so repeated lines do not multiply the join.
+    The deliveries of a series are numbered from old to new: the greatest
+    number is found without sorting the pairs, and then looked up.
     """
-    version = F.struct("month", "received_at", "source_file", "line_no", "avg_price")
-    known = clean.groupBy(*SERIES_KEY, "month", "received_at").agg(F.max(version).alias("known")).select(*SERIES_KEY, "known")
+    version = F.max(F.struct("source_file", "line_no", "avg_price"))["avg_price"].alias("known_price")
+    known = clean.groupBy(*SERIES_KEY, F.col("month").alias("known_month"), "received_at").agg(version)
+    numbered = known.withColumn("_number", F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("known_month", "received_at")))
     published = forecasts.select("forecast_id", *SERIES_KEY, F.col("month").alias("target"), "created_at")
-    earlier = (F.col("known.received_at") <= F.col("created_at")) & (F.col("known.month") < F.col("target"))
-    newest = published.join(known, list(SERIES_KEY)).where(earlier).groupBy("forecast_id").agg(F.max("known").alias("known"))
-    return newest.select("forecast_id", F.col("known.month").alias("known_month"), F.col("known.avg_price").alias("known_price"))
+    earlier = (F.col("received_at") <= F.col("created_at")) & (F.col("known_month") < F.col("target"))
+    newest = published.join(numbered, list(SERIES_KEY)).where(earlier).groupBy(*SERIES_KEY, "forecast_id").agg(F.max("_number").alias("_newest"))
+    # An equality would be one more key to deal both sides by.
+    same = F.col("_number").between(F.col("_newest"), F.col("_newest"))
+    return newest.join(numbered, list(SERIES_KEY)).where(same).select("forecast_id", "known_month", "known_price")
 
 
 def forecast_vs_known_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published forecast beside the newest price known at the time and the actual price."""
     forecasts = market_forecast(spark, data_dir)
-    known = newest_known_price(forecasts, clean_feed(read_feed(spark, data_dir)))
-    actual = market_rows(spark, data_dir, ("avg_price",)).select(*FACT_KEY, F.col("avg_price").alias("actual_price"))
+    feed = read_feed(spark, data_dir)
+    known = newest_known_price(forecasts, clean_rows_by_series(feed, ("avg_price",)))
+    actual = market_rows_from_feed(feed, ("avg_price",)).select(*FACT_KEY, F.col("avg_price").alias("actual_price"))
     joined = forecasts.join(known, "forecast_id", "left").join(actual, list(FACT_KEY), "left")
     return joined.select("forecast_id", *FACT_KEY, "model_version", "forecast_price", "known_month", "known_price", "actual_price")

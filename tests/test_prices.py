@@ -46,3 +46,14 @@ def test_newest_known_price(spark):
         "forecast_id long, region string, property_type string, month date, created_at timestamp_ntz")
     found = {r["forecast_id"]: (r["known_month"].month, r["known_price"]) for r in prices.newest_known_price(forecasts, clean).collect()}
     assert found == {1: (2, 2.0), 2: (3, 4.0), 5: (2, 3.0)}
+
+
+def test_deliveries_dealt_by_series_are_not_shuffled_again(spark):
+    # Made-up feed of one row; the plan is the same for any number.
+    clean = clean_feed(feed_rows(spark, [{"month": "2024-01-01", "avg_price": "1"}])).repartition("region", "property_type")
+    forecasts = spark.createDataFrame([(1, "Alpha", "Condo", month(3), dt.datetime(2024, 3, 10))],
+                                      "forecast_id long, region string, property_type string, month date, created_at timestamp_ntz")
+    plan = prices.newest_known_price(forecasts.hint("shuffle_merge"), clean)._jdf.queryExecution().executedPlan().toString()
+    # The deliveries, with their prices and without, and the forecasts; none of the joined pairs is sorted by forecast.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "forecast_id" not in "".join(line for line in plan.splitlines() if " Sort [" in line)
