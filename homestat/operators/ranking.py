@@ -14,9 +14,9 @@ Exact ranks (``with_percentile_ranks``):
 3. a tiny table of bucket totals (one row per bucket) gives every bucket's
    offset; it is broadcast, with its size bounded by the bucket count;
 4. a running sum inside each bucket plus the offset gives rows below;
-5. the value -> rank table is joined back on the value. Adaptive execution
-   broadcasts it when it is small (few distinct values) and otherwise uses
-   a sort-merge join whose skewed partitions it splits.
+5. the value -> rank table is joined back on the value. It is broadcast when
+   it is small (few distinct values); otherwise adaptive execution splits the
+   skewed partitions of a sort-merge join.
 
 Approximate ranks (``with_approx_percentile_ranks``) replace steps 1-5 by one
 quantile sketch per column and a map-only lookup, within a stated bound.
@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from homestat.schemas import FACT_KEY
 from homestat.session import materialize
 
+#: Rank tables of up to so many distinct values, a few megabytes, are broadcast.
+BROADCAST_VALUES = 100_000
+
 
 def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
@@ -143,11 +146,11 @@ def with_percentile_ranks(
     ``ranks`` maps the output column name to the expression being ranked
     (cast to double; NaN must already be null). All expressions are stacked
     into (column, value) rows and ranked in one pass; each column's
-    value -> rank table is then joined to ``df`` on the value. Adaptive
-    execution broadcasts a table while it is small (a count or a rounded
-    rate has few distinct values), so ``df`` is not shuffled for it; a large
-    table gets a sort-merge join whose skewed partitions are split. ``keys``
-    spread the rows that have no value to look up.
+    value -> rank table is then joined to ``df`` on the value. A table of few
+    distinct values (a count or a rounded rate) is broadcast, so ``df`` is not
+    shuffled for it; a large table gets a sort-merge join whose skewed
+    partitions are split. These joins come first, while rows are narrow.
+    ``keys`` spread the rows that have no value to look up.
     """
     names = list(ranks)
     stacked = df.select(
@@ -161,19 +164,21 @@ def with_percentile_ranks(
         )
     )
     table = percentile_rank_table(stacked, "_v", "_m", num_buckets)
+    distinct = {r["_m"]: r["count"] for r in table.groupBy("_m").count().collect()}
     out = df
-    for i, name in enumerate(names):
+    for i, name in sorted(enumerate(names), key=lambda n: distinct.get(n[0], 0) <= BROADCAST_VALUES):
         value = f"_rank_value_{i}"
         part = f"_rank_part_{i}"
         lookup = table.where(F.col("_m") == i).select(
             F.col("_v").alias(f"_rank_key_{i}"), F.col("_m").alias(f"_rank_column_{i}"), F.col("pct").alias(name)
         )
         out = out.withColumn(value, ranks[name].cast("double"))
+        lookup = F.broadcast(lookup) if distinct.get(i, 0) <= BROADCAST_VALUES else lookup
         # Rows without a value match nothing; their key's hash spreads them over the join's partitions.
         out = out.withColumn(part, F.when(F.col(value).isNull(), F.hash(*keys)).otherwise(F.lit(i)))
         match = (out[value] == lookup[f"_rank_key_{i}"]) & (out[part] == lookup[f"_rank_column_{i}"])
         out = out.join(lookup, match, "left").drop(value, part, f"_rank_key_{i}", f"_rank_column_{i}")
-    return out
+    return out.select(*[c for c in df.columns if c not in ranks], *names)
 
 
 def rank_sketch(df: DataFrame, ranks: Mapping[str, Column], grid: int = 500, accuracy: int = 10000) -> dict:

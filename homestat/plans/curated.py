@@ -67,12 +67,12 @@ def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, columns: S
     The de-duplicated rows feed both the ranks and the output, so they are
     written once to the shared work area rather than recomputed from the feed
     per branch. Ranks are taken on the key and the four inputs alone. The other
-    columns are joined to the finished scores of their series, which leaves
-    the rows dealt by series for the lags and rolling means that follow.
+    columns are joined to the finished scores of their series. They stay dealt
+    by series throughout, also for the lags and rolling means that follow.
     """
     inputs = ("sales_volume", "employment_growth", "months_of_supply", "price_growth_mom")
     others = [c for c in columns if c != "demand_score"]
-    rows = materialize(market_rows_from_feed(raw, [*others, *inputs]), "market-rows")
+    rows = materialize(market_rows_from_feed(raw, [*others, *inputs]), "market-rows", SERIES_KEY)
     scores = add_demand_score(rows.select(*FACT_KEY, *inputs), approximate)
     if {*others} <= {*scores.columns}:
         return scores.select(*columns)

@@ -56,6 +56,16 @@ def test_versions_growth_and_lags_share_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_scores_meet_rows_that_stay_dealt_by_series(spark):
+    # Made-up feed of one row; the plan is the same for any number.
+    fact = curated_fact_from_feed(feed_rows(spark, [{"region": "R", "month": "2020-01-01", "avg_price": "1", "sales_volume": "5"}]))
+    fact = fact.hint("shuffle_merge")
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    # All four rank tables are small: rows are not shuffled to meet them, and only the scores are dealt by series.
+    assert plan.count("Exchange hashpartitioning(_rank_value") == 0
+    assert sum("Exchange hashpartitioning(region" in line for line in plan.splitlines()) <= 1
+
+
 def test_each_month_keeps_its_own_score(spark):
     # Made-up feed: the score rises with sales; one month has none.
     rows = [{"region": "R", "month": f"2020-{m:02d}-01", "avg_price": "100", "sales_volume": None if m == 5 else str(m * m), "inventory": "10"} for m in range(1, 9)]
