@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homestat.config import ForecastConfig
-from homestat.operators import forecasting
+from homestat.operators import boosting, forecasting
 from homestat.plans import forecasts
 from homestat.schemas import FACT_KEY
 
@@ -57,3 +57,8 @@ def test_a_model_does_not_depend_on_how_its_rows_are_dealt(spark):
     # 25 steps of 5% leave 0.95^25 = 28% of each row's distance from the mean.
     errors = [m.transform(rows).agg(F.avg(F.abs(F.col("xgb_prediction") - F.col("avg_price")))).first()[0] for m in models]
     assert errors[0] == errors[1] == pytest.approx(0.28 * 330, rel=0.15)
+
+
+def test_tasks_of_a_level_run_at_once():
+    assert [boosting.level_tasks(rows, 12, FEW) for rows in (1_000, 120_000, 1_800_000, 20_000_000)] == [1, 3, 12, 12]
+    assert boosting.level_tasks(100_000_000, 12, FEW) == 51
