@@ -3,6 +3,7 @@
 import datetime as dt
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,12 @@ def test_a_model_does_not_depend_on_how_its_rows_are_dealt(spark):
 def test_tasks_of_a_level_run_at_once():
     assert [boosting.level_tasks(rows, 12, FEW) for rows in (1_000, 120_000, 1_800_000, 20_000_000)] == [1, 3, 12, 12]
     assert boosting.level_tasks(100_000_000, 12, FEW) == 51
+
+
+def test_the_smaller_of_two_nodes_is_summed():
+    codes = np.array([[0, 1, 1, 1, 1, 2, 2, 2]], "uint8")  # made up: one input of three bins
+    target = np.arange(8.0)
+    left, = boosting.level_sums([(codes, target)], [], [0], [0], [False], 3, 1.0)
+    right, = boosting.level_sums([(codes, target)], [], [0], [1], [True], 3, 1.0)
+    assert left[0].tolist() == [[[0, 0, 0]], [[1, 0, 0]]]
+    assert right[0].tolist() == [[[0, 0, 18]], [[0, 0, 3]]]
