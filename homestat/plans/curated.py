@@ -68,11 +68,14 @@ def curated_fact_from_feed(raw: DataFrame, approximate: bool = False, columns: S
     written once to the shared work area rather than recomputed from the feed
     per branch. Ranks are taken on the key and the four inputs alone. The other
     columns are joined to the finished scores of their series. They stay dealt
-    by series throughout, also for the lags and rolling means that follow.
+    by series throughout, also for the lags and rolling means that follow. Row
+    KPIs are computed on reading: ratios take more space than their terms.
     """
     inputs = ("sales_volume", "employment_growth", "months_of_supply", "price_growth_mom")
     others = [c for c in columns if c != "demand_score"]
-    rows = materialize(market_rows_from_feed(raw, [*others, *inputs]), "market-rows", SERIES_KEY)
+    kpis = {name: kpi for name, kpi in row_kpis().items() if name in {*others, *inputs}}
+    stored = [i for c in (*others, *inputs) for i in (DERIVED_FROM[c] if c in kpis else (c,))]
+    rows = materialize(market_rows_from_feed(raw, stored), "market-rows", SERIES_KEY).withColumns(kpis)
     scores = add_demand_score(rows.select(*FACT_KEY, *inputs), approximate)
     if {*others} <= {*scores.columns}:
         return scores.select(*columns)
@@ -104,7 +107,7 @@ def publish_fact(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:
     Parquet footers of the new table.
     """
     fact = curated_fact_from_feed(raw)
-    fact.write.mode("overwrite").partitionBy("year").parquet(out_path)
+    fact.write.mode("overwrite").option("compression", "zstd").partitionBy("year").parquet(out_path)
     typed = typed_feed(raw)
     counts = typed.agg(
         F.count(F.lit(1)).alias("read"),

@@ -29,3 +29,11 @@ def test_fact_windows_are_partitioned(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = _plan(curated.market_rows(spark, data_dir))
     assert "SinglePartition" not in plan
+
+
+def test_ratios_are_computed_on_reading_and_not_stored(spark, data_root, monkeypatch):
+    stored = []
+    monkeypatch.setattr(curated, "materialize", lambda df, *_: stored.extend(df.columns) or df)
+    fact = curated.curated_fact(spark, f"{data_root}/sf0.001")
+    ratios = {"affordability_index", "months_of_supply", "rent_yield"}
+    assert "avg_price" in stored and not ratios & {*stored} and ratios <= {*fact.columns}
