@@ -61,18 +61,21 @@ def upsert_table(spark: SparkSession, table: str, incoming_clean: DataFrame) ->
     if not touched:
         return {"inserted": 0, "replaced": 0}
     current = _read_folders(spark, [folders[m] for m in touched if m in folders])
+    # Months that are new to the table have nothing to be compared or merged with.
+    known = data_month.isin([m for m in touched if m in folders])
+    new, incoming = incoming.where(~known), incoming.where(known)
     version = F.struct(*[F.col(c) for c in FEED_VERSION_ORDER])
     compare = current.select(*FACT_KEY, version.alias("_old")).join(incoming.select(*FACT_KEY, version.alias("_new")), list(FACT_KEY), "right")
     counts = compare.agg(F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_new") > F.col("_old")).alias("replaced")).first()
 
     data = f"{table}/data/{uuid.uuid4().hex}"
-    merged = latest_per_key(current.unionByName(incoming), FACT_KEY, FEED_VERSION_ORDER)
+    merged = latest_per_key(current.unionByName(incoming), FACT_KEY, FEED_VERSION_ORDER).unionByName(new)
     # Rows are brought together by month first, so that not every task writes a file for every month.
     by_month = merged.withColumn("data_month", data_month).hint("rebalance", "data_month")
-    by_month.write.partitionBy("data_month").parquet(data)
+    by_month.write.option("compression", "zstd").partitionBy("data_month").parquet(data)
     folders.update({m: f"{data}/data_month={m}" for m in touched})
     spark.createDataFrame(sorted(folders.items()), LIST_SCHEMA).coalesce(1).write.json(f"{table}/lists/{number + 1}")
-    return {"inserted": counts["inserted"], "replaced": counts["replaced"]}
+    return {"inserted": counts["inserted"] + new.count(), "replaced": counts["replaced"]}
 
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from helpers import feed_rows
 
 from homestat.operators.cleaning import clean_feed
+from homestat.plans import restatements
 from homestat.plans.restatements import read_clean_table, upsert_table
 
 T0 = dt.datetime(2024, 3, 1)
@@ -45,3 +46,12 @@ def test_an_unreadable_table_is_not_replaced(spark, scratch):
     spark.createDataFrame([("2024-01", table + "/missing")], "data_month string, folder string").write.json(table + "/lists/2")
     with pytest.raises(Exception, match="missing"):
         upsert_table(spark, table, rows(spark, (2, "2024-01-01", "5")))
+
+
+def test_only_months_that_the_table_holds_are_merged(spark, scratch, monkeypatch):
+    merged, pick = [], restatements.latest_per_key
+    monkeypatch.setattr(restatements, "latest_per_key", lambda df, *a: merged.append(df.count()) or pick(df, *a))
+    upsert_table(spark, scratch + "/t", rows(spark, (0, "2024-01-01", "1"), (0, "2024-02-01", "2")))
+    upsert_table(spark, scratch + "/t", rows(spark, (5, "2024-02-01", "3"), (5, "2024-03-01", "4")))
+    assert merged == [2, 0, 2, 2]  # each time the incoming rows, then those of known months
+    assert prices(spark, scratch + "/t") == {"2024-01-01": 1.0, "2024-02-01": 3.0, "2024-03-01": 4.0}
